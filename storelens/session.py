@@ -2,7 +2,7 @@
 
 Jobs that persist tables or cut lineage need a folder every executor can
 reach. They take it from the session: ``spark.checkpoint.dir`` for
-checkpoints and stream state, and ``storelens.output.dir`` (falling back to
+checkpoints and stream state, and ``spark.storelens.output.dir`` (falling back to
 ``spark.sql.warehouse.dir``) for written tables. Nothing here picks a
 machine-local temporary folder.
 """
@@ -13,7 +13,7 @@ import os
 
 from pyspark.sql import SparkSession
 
-OUTPUT_CONF = "storelens.output.dir"
+OUTPUT_CONF = "spark.storelens.output.dir"
 
 
 def build_session(master: str | None = None, app: str = "storelens",
