@@ -24,16 +24,20 @@ def with_line_value(lines: DataFrame, name: str = "value") -> DataFrame:
     return lines.withColumn(name, line_value())
 
 
-def orders(order_lines: DataFrame) -> DataFrame:
+def orders(order_lines: DataFrame, empty_value_as_zero: bool = True) -> DataFrame:
     """One row per order_id: earliest ``order_ts``, customer and status of the
     lowest line, and ``order_value`` = the sum of its distinct line values
-    (NULL prices skipped, 0 when all are NULL)."""
+    with NULL prices skipped. An order with no price at all is worth 0, or
+    NULL when ``empty_value_as_zero`` is false."""
     lines = with_line_value(distinct_lines(order_lines))
+    value = F.sum("value")
+    if empty_value_as_zero:
+        value = F.coalesce(value, F.lit(0).cast("decimal(38,6)"))
     return lines.groupBy("order_id").agg(
         F.min("order_ts").alias("order_ts"),
         F.min_by("customer_id", "line_no").alias("customer_id"),
         F.min_by("status", "line_no").alias("status"),
-        F.coalesce(F.sum("value"), F.lit(0).cast("decimal(38,6)")).alias("order_value"),
+        value.alias("order_value"),
     ).withColumn("order_date", F.col("order_ts").cast("date"))
 
 

@@ -37,7 +37,7 @@ HIGH_RISK, MEDIUM_RISK = 0.60, 0.30
 
 def churn_flags(order_lines: DataFrame, accounts_latest: DataFrame,
                 as_of: dt.date = dt.date(2025, 1, 1), inactive_days: int = 90) -> DataFrame:
-    per_customer = orders(order_lines).groupBy("customer_id").agg(
+    per_customer = orders(order_lines, empty_value_as_zero=False).groupBy("customer_id").agg(
         F.max("order_date").alias("last_order_date"),
         F.count("*").alias("total_orders"),
         F.sum("order_value").cast("double").alias("total_spent"),
