@@ -189,14 +189,21 @@ DETECTORS = {"zscore": zscore_anomalies, "iqr": iqr_anomalies, "wow": wow_anomal
 
 
 def detect(series: DataFrame, plan: list[tuple[str, list[str], list[str]]] | None = None) -> DataFrame:
-    """Run each detector of the plan on its slice of the series table."""
+    """Run the plan: each detector makes one windowed pass over every series
+    the plan assigns to it, all series in parallel."""
     plan = plan or DEFAULT_PLAN
-    out = None
+    by_detector: dict[str, list[tuple[str, str]]] = {}
     for source, metrics, detectors in plan:
-        part = series.where((F.col("source") == source) & F.col("metric").isin(metrics))
         for d in detectors:
-            found = DETECTORS[d](part)
-            out = found if out is None else out.unionByName(found)
+            by_detector.setdefault(d, []).extend((source, m) for m in metrics)
+    out = None
+    for d, pairs in by_detector.items():
+        cond = None
+        for source, metric in pairs:
+            c = (F.col("source") == source) & (F.col("metric") == metric)
+            cond = c if cond is None else cond | c
+        found = DETECTORS[d](series.where(cond))
+        out = found if out is None else out.unionByName(found)
     return out
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from storelens.operators import lake
 from storelens.plans.sources import Sources
 from storelens.session import output_path
-from storelens.sources.tables import write_json_lines, write_parquet
+from storelens.sources.tables import cluster_for_write, write_json_lines, write_parquet
 
 SERVING = {"daily_category": lake.daily_category,
            "warehouse_performance": lake.warehouse_performance,
@@ -45,9 +45,12 @@ def land_and_curate(spark: SparkSession, events: DataFrame, days: list[dt.date])
     layer (partition-pruned) and write their curated partitions."""
     p = _paths(spark)
     todays = events.where(F.col("ingest_date").isin(days))
-    write_json_lines(lake.with_day_partitions(todays), p["raw"], ("year", "month", "day"))
+    parts = ("year", "month", "day")
+    write_json_lines(cluster_for_write(lake.with_day_partitions(todays), parts, "event_id"),
+                     p["raw"], parts)
     raw = spark.read.schema(lake.RAW_SCHEMA).json(p["raw"]).where(lake.day_filter(days))
-    write_parquet(lake.curate_events(raw.drop("year", "month", "day")), p["curated"],
+    curated = lake.curate_events(raw.drop("year", "month", "day"))
+    write_parquet(cluster_for_write(curated, ("batch_date",), "event_id"), p["curated"],
                   ("batch_date",))
 
 
@@ -57,8 +60,8 @@ def rebuild_serving(spark: SparkSession, days: list[dt.date] | None = None) -> N
     p = _paths(spark)
     curated = spark.read.parquet(p["curated"])
     day_rows = curated.where(F.col("batch_date").isin(days)) if days else curated
-    write_parquet(lake.daily_category(day_rows), p["serving"] + "/daily_category",
-                  ("batch_date",))
+    write_parquet(cluster_for_write(lake.daily_category(day_rows), ("batch_date",)),
+                  p["serving"] + "/daily_category", ("batch_date",))
     write_parquet(lake.warehouse_performance(curated), p["serving"] + "/warehouse_performance")
     write_parquet(lake.channel_attribution(curated), p["serving"] + "/channel_attribution")
 
@@ -77,7 +80,7 @@ def lake_daily_batch(spark: SparkSession, root: str, batch_date: dt.date | None
         "is_completed", "is_cancelled", "is_returned")
 
 
-def lake_backfill(spark: SparkSession, root: str, days_per_run: int = 31) -> DataFrame:
+def lake_backfill(spark: SparkSession, root: str, days_per_run: int = 92) -> DataFrame:
     """Land and curate every landing day, oldest first.
 
     Days go in date order in runs of consecutive days; after each run its

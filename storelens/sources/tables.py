@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import (BooleanType, DateType, DoubleType, IntegerType, LongType,
                                StringType, StructField, StructType, TimestampNTZType)
 
@@ -110,6 +111,25 @@ def write_csv(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").option("header", True).csv(path)
 
 
+FILES_PER_PARTITION_CONF = "spark.storelens.filesPerPartition"
+
+
+def cluster_for_write(df: DataFrame, partition_by: tuple[str, ...],
+                      salt_col: str | None = None) -> DataFrame:
+    """Group rows by their output partition before a partitioned write, so
+    each partition is written by a few tasks instead of every task.
+
+    ``spark.storelens.filesPerPartition`` (default 1) spreads each output
+    partition over that many tasks by a hash of ``salt_col``, which keeps a
+    large day from landing in one task.
+    """
+    n = int(df.sparkSession.conf.get(FILES_PER_PARTITION_CONF, "1"))
+    keys = [F.col(c) for c in partition_by]
+    if n > 1 and salt_col:
+        keys.append(F.pmod(F.hash(F.col(salt_col)), F.lit(n)))
+    return df.repartition(*keys)
+
+
 def write_parquet(df: DataFrame, path: str, partition_by: tuple[str, ...] = (),
                   mode: str = "overwrite") -> None:
     """Write Parquet; with ``partition_by`` an overwrite replaces only the
