@@ -65,3 +65,23 @@ def with_signup(users: DataFrame) -> DataFrame:
 
 def status_norm(df: DataFrame, name: str = "status_n") -> DataFrame:
     return df.withColumn(name, norm_text("status"))
+
+
+def dedup_by_key(df: DataFrame, keys: list[str], order_by: list) -> DataFrame:
+    """Keep the first row per key in ``order_by`` order (add a unique column
+    as the last tie-break for a deterministic pick). One hash aggregate:
+    ``min_by`` over a struct of the ordering columns."""
+    rest = [c for c in df.columns if c not in keys]
+    order = F.struct(*[F.col(c) if isinstance(c, str) else c for c in order_by])
+    return (df.groupBy(*keys).agg(F.min_by(F.struct(*[F.col(c) for c in rest]), order).alias("_r"))
+            .select(*keys, "_r.*"))
+
+
+def fill_and_replace(df: DataFrame, fills: dict | None = None,
+                     replacements: dict[str, dict] | None = None) -> DataFrame:
+    """Fill NULLs with constants per column, and replace exact sentinel
+    values per column (``{"city": {"Unknown": "Not Specified"}}``)."""
+    out = df.fillna(fills) if fills else df
+    for col, mapping in (replacements or {}).items():
+        out = out.replace(mapping, subset=[col])
+    return out

@@ -106,12 +106,19 @@ def post_correlations(posts: DataFrame) -> DataFrame:
     return correlation_matrix(with_engagement(posts), CORRELATION_METRICS)
 
 
-def histogram(df: DataFrame, cols: list[str], bins: int = 40) -> DataFrame:
+def histogram(df: DataFrame, cols: list[str], bins: int = 40, by: str | None = None) -> DataFrame:
     """Equal-width counts per column over its own [min, max], last bin closed;
-    a constant column spans [v - 0.5, v + 0.5]. Empty bins are kept."""
+    a constant column spans [v - 0.5, v + 0.5]. Empty bins are kept. With
+    ``by``, each group gets its own range and bins (the group value is
+    folded into ``column_name`` as ``column|group``)."""
+    def name(c: str):
+        if by is None:
+            return F.lit(c)
+        return F.concat(F.lit(c + "|"), F.col(by).cast("string"))
+
     long = df.select(F.explode(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("x")) for c in cols
-    ])).alias("t")).select("t.*").where(F.col("x").isNotNull())
+        F.struct(name(c).alias("column_name"), F.col(c).cast("double").alias("x")) for c in cols
+    ])).alias("t")).select("t.*").where(F.col("x").isNotNull() & F.col("column_name").isNotNull())
     stats = long.groupBy("column_name").agg(F.min("x").alias("a0"), F.max("x").alias("b0"))
     stats = stats.select(
         "column_name",

@@ -146,3 +146,29 @@ def write_json_lines(df: DataFrame, path: str, partition_by: tuple[str, ...] = (
     if partition_by:
         w = w.partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic")
     w.json(path)
+
+
+def read_table_dated(spark: SparkSession, name: str, date_cols: tuple[str, ...] = ()) -> DataFrame:
+    """Scan a catalog table and parse the named text columns as dates."""
+    df = spark.table(name)
+    return df.withColumns({c: F.to_date(F.col(c)) for c in date_cols}) if date_cols else df
+
+
+def write_json_records(df: DataFrame, path: str) -> None:
+    """Store a table as JSON records (one object per line)."""
+    df.write.mode("overwrite").json(path)
+
+
+def read_json_records(spark: SparkSession, path: str, schema: StructType,
+                      array_file: bool = False) -> DataFrame:
+    """Read JSON records with a declared schema; ``array_file`` reads files
+    holding one JSON array of objects each."""
+    return spark.read.schema(schema).option("multiLine", array_file).json(path)
+
+
+def load_table(df: DataFrame, name: str, path: str | None = None) -> None:
+    """Replace a catalog table in full (external at ``path`` when given)."""
+    w = df.write.mode("overwrite")
+    if path:
+        w = w.option("path", path)
+    w.saveAsTable(name)

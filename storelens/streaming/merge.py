@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from storelens.sources.tables import cluster_for_write
+
 
 def table_exists(spark: SparkSession, path: str) -> bool:
     try:
@@ -37,12 +39,14 @@ def merge_first(batch: DataFrame, path: str, keys: list[str], order_col: str,
     spark = batch.sparkSession
     rows = first_per_key(batch, keys, order_col)
     if not table_exists(spark, path):
-        rows.write.mode("overwrite").partitionBy(partition_col).parquet(path)
+        cluster_for_write(rows, (partition_col,), keys[0]).write.mode("overwrite") \
+            .partitionBy(partition_col).parquet(path)
         return
     stored = spark.read.parquet(path).select(*keys, F.col(order_col).alias("_old"),
                                              F.col(partition_col).alias("_old_part"))
     fresh = rows.join(stored, keys, "left_anti")
-    fresh.write.mode("append").partitionBy(partition_col).parquet(path)
+    cluster_for_write(fresh, (partition_col,), keys[0]).write.mode("append") \
+        .partitionBy(partition_col).parquet(path)
     earlier = rows.join(stored, keys).where(F.col(order_col) < F.col("_old"))
     earlier = earlier.checkpoint()
     if earlier.isEmpty():
