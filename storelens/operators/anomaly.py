@@ -49,7 +49,8 @@ def _long(df: DataFrame, source: str, segment: Column, metrics: list[str]) -> Da
 
 def sales_daily_orders(order_lines: DataFrame) -> DataFrame:
     """Per (customer, date, order, category): revenue and a returned flag."""
-    x = distinct_lines(order_lines).withColumn("date", F.col("order_ts").cast("date"))
+    x = distinct_lines(order_lines, ["customer_id", "order_ts", "category", "quantity",
+                                     "unit_price", "discount_pct", "status"]).withColumn("date", F.col("order_ts").cast("date"))
     return x.groupBy("customer_id", "date", "order_id", "category").agg(
         F.sum(line_value()).alias("revenue"),
         F.max(flag(status_is("status", "returned"))).alias("returned"))

@@ -16,7 +16,17 @@ from pyspark.sql import functions as F
 from storelens.functions.expr import line_value, norm_text, parse_loose_date
 
 
-def distinct_lines(order_lines: DataFrame) -> DataFrame:
+def distinct_lines(order_lines: DataFrame, cols: list[str] | None = None) -> DataFrame:
+    """One row per (order_id, line_no).
+
+    Copies of a line are identical, so with ``cols`` (the columns the caller
+    needs) this is a DISTINCT over the key and those columns: a hash
+    aggregate with map-side partial dedup, and a Parquet scan of just those
+    columns. Without ``cols`` every column is kept.
+    """
+    if cols:
+        keep = list(dict.fromkeys(["order_id", "line_no", *cols]))
+        return order_lines.select(*keep).distinct()
     return order_lines.dropDuplicates(["order_id", "line_no"])
 
 
@@ -24,12 +34,15 @@ def with_line_value(lines: DataFrame, name: str = "value") -> DataFrame:
     return lines.withColumn(name, line_value())
 
 
+ORDER_COLS = ["order_ts", "customer_id", "status", "quantity", "unit_price", "discount_pct"]
+
+
 def orders(order_lines: DataFrame, empty_value_as_zero: bool = True) -> DataFrame:
     """One row per order_id: earliest ``order_ts``, customer and status of the
     lowest line, and ``order_value`` = the sum of its distinct line values
     with NULL prices skipped. An order with no price at all is worth 0, or
     NULL when ``empty_value_as_zero`` is false."""
-    lines = with_line_value(distinct_lines(order_lines))
+    lines = with_line_value(distinct_lines(order_lines, ORDER_COLS))
     value = F.sum("value")
     if empty_value_as_zero:
         value = F.coalesce(value, F.lit(0).cast("decimal(38,6)"))
@@ -42,8 +55,10 @@ def orders(order_lines: DataFrame, empty_value_as_zero: bool = True) -> DataFram
 
 
 def latest_accounts(accounts: DataFrame, cols: list[str] | None = None) -> DataFrame:
-    """Per customer_id the row with the latest ``extracted_at``."""
-    cols = cols or [c for c in accounts.columns if c not in ("customer_id",)]
+    """Per customer_id the row with the latest ``extracted_at``, carrying
+    ``cols`` (all columns when omitted; naming them lets the scan read only
+    those)."""
+    cols = [c for c in (cols or accounts.columns) if c != "customer_id"]
     packed = F.struct(*[F.col(c) for c in cols])
     return (accounts.groupBy("customer_id")
             .agg(F.max_by(packed, "extracted_at").alias("_a"))

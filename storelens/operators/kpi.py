@@ -78,7 +78,7 @@ def acquisition_and_churn(order_lines: DataFrame, as_of: dt.date = dt.date(2025,
 def product_kpis(order_lines: DataFrame, catalog: DataFrame, top: int = 20) -> DataFrame:
     """Top products by gross revenue among completed orders, with ranks by
     revenue, margin and within category (ties share ranks, NULLs first)."""
-    lines = distinct_lines(order_lines)
+    lines = distinct_lines(order_lines, ["status", "product_id", "quantity", "unit_price"])
     completed = (lines.groupBy("order_id").agg(F.min_by("status", "line_no").alias("_st"))
                  .where(status_is("_st", "completed")).select("order_id"))
     cat = catalog.dropDuplicates(["product_id"]).select(

@@ -20,7 +20,9 @@ BREAKDOWN_DIMENSIONS = ["month", "category", "channel", "region", "quarter"]
 
 
 def sales_measures(order_lines: DataFrame, accounts_latest: DataFrame) -> DataFrame:
-    lines = distinct_lines(order_lines)
+    lines = distinct_lines(order_lines, ["order_ts", "category", "customer_id", "channel",
+                                         "sales_rep", "quantity", "unit_price", "unit_cost",
+                                         "discount_pct"])
     x = lines.join(accounts_latest.select("customer_id", "region"), "customer_id", "left")
     revenue = F.bround(line_value(), 2).cast(D2)
     cost = F.bround(gross_value("quantity", "unit_cost"), 2).cast(D2)

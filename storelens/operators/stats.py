@@ -245,7 +245,8 @@ def approx_value_quantiles(order_lines: DataFrame, accuracy: int = 10000) -> Dat
     group (rank error about lines / accuracy); min and max exact."""
     from storelens.operators.base import distinct_lines
 
-    x = distinct_lines(order_lines).where(F.col("unit_price").isNotNull()) \
+    x = distinct_lines(order_lines, ["category", "quantity", "unit_price", "discount_pct"]) \
+        .where(F.col("unit_price").isNotNull()) \
         .withColumn("net", line_value().cast("double"))
     g = x.groupBy("category").agg(
         F.count("*").alias("lines"), F.min("net").alias("min"), F.max("net").alias("max"),
@@ -261,6 +262,6 @@ def approx_monthly_active_customers(order_lines: DataFrame, rsd: float = 0.01) -
     from storelens.operators.base import distinct_lines
 
     x = order_lines.withColumn("month", month_start("order_ts"))
-    lines = distinct_lines(x).groupBy("month").agg(F.count("*").alias("lines"))
+    lines = distinct_lines(x, ["month"]).groupBy("month").agg(F.count("*").alias("lines"))
     cust = x.groupBy("month").agg(F.approx_count_distinct("customer_id", rsd).alias("approx_customers"))
     return lines.join(cust, "month").select("month", "lines", "approx_customers")

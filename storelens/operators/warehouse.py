@@ -183,7 +183,9 @@ def build_fact_sales(order_lines: DataFrame, dim_customer: DataFrame, dim_produc
                      batch_id: str) -> DataFrame:
     """Order-line fact with surrogate keys: the customer version valid at
     order time, product, geography of that version, and channel."""
-    lines = distinct_lines(order_lines)
+    lines = distinct_lines(order_lines, ["customer_id", "product_id", "order_ts", "channel",
+                                         "quantity", "unit_price", "unit_cost", "discount_pct",
+                                         "status", "payment_method", "warehouse_id"])
     versions = dim_customer.select(
         F.col("customer_id").alias("_cid"), "customer_sk", "effective_start", "effective_end",
         hashed_key("city", "state", "country").alias("_geo"))
@@ -224,7 +226,8 @@ def build_fact_sales(order_lines: DataFrame, dim_customer: DataFrame, dim_produc
 
 def line_measures(order_lines: DataFrame) -> DataFrame:
     """Distinct lines with net, cost and profit rounded half away from zero."""
-    x = distinct_lines(order_lines)
+    x = distinct_lines(order_lines, ["customer_id", "product_id", "order_ts", "quantity",
+                                     "unit_price", "unit_cost", "discount_pct", "status"])
     q = F.col("quantity").cast(_dec(20, 0))
     net = F.round(price("unit_price") * q * (F.lit(100) - F.col("discount_pct")) / 100, 2)
     cost = F.round(price("unit_cost") * q, 2)

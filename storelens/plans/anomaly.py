@@ -16,13 +16,13 @@ FINDINGS = ["date", "metric", "segment", "method", "actual", "expected", "deviat
 
 def metric_series(spark: SparkSession, root: str) -> DataFrame:
     s = Sources(spark, root)
-    return anomaly.metric_series(s.order_lines, latest_accounts(s.accounts), s.support_tickets,
+    return anomaly.metric_series(s.order_lines, latest_accounts(s.accounts, ["region"]), s.support_tickets,
                                  s.campaign_days).drop("source")
 
 
 def _series(spark: SparkSession, root: str) -> DataFrame:
     s = Sources(spark, root)
-    return anomaly.metric_series(s.order_lines, latest_accounts(s.accounts), s.support_tickets,
+    return anomaly.metric_series(s.order_lines, latest_accounts(s.accounts, ["region"]), s.support_tickets,
                                  s.campaign_days)
 
 
@@ -75,7 +75,7 @@ def anomaly_detection_run(spark: SparkSession, root: str) -> DataFrame:
     write_parquet(anomaly.severity_counts(findings), output_path(spark, "anomaly", "severity_counts"))
     write_parquet(anomaly.trailing_kpis(s.order_lines, s.support_tickets, s.campaign_days),
                   output_path(spark, "anomaly", "trailing_kpis"))
-    write_parquet(anomaly.revenue_timeline(s.order_lines, latest_accounts(s.accounts), findings),
+    write_parquet(anomaly.revenue_timeline(s.order_lines, latest_accounts(s.accounts, ["region"]), findings),
                   output_path(spark, "anomaly", "revenue_timeline"))
     return findings
 
@@ -87,7 +87,7 @@ def trailing_kpis(spark: SparkSession, root: str) -> DataFrame:
 
 def revenue_timeline(spark: SparkSession, root: str) -> DataFrame:
     s = Sources(spark, root)
-    return anomaly.revenue_timeline(s.order_lines, latest_accounts(s.accounts),
+    return anomaly.revenue_timeline(s.order_lines, latest_accounts(s.accounts, ["region"]),
                                     _findings(spark, root))
 
 

@@ -10,7 +10,8 @@ from storelens.plans.sources import Sources
 
 
 def _flags(s: Sources) -> DataFrame:
-    return churn.churn_flags(s.order_lines, latest_accounts(s.accounts))
+    return churn.churn_flags(s.order_lines,
+                             latest_accounts(s.accounts, ["plan", "region", "signup_date"]))
 
 
 def churn_flags(spark: SparkSession, root: str) -> DataFrame:
@@ -31,7 +32,8 @@ def monthly_churn(spark: SparkSession, root: str) -> DataFrame:
 
 def churn_risk_score(spark: SparkSession, root: str) -> DataFrame:
     s = Sources(spark, root)
-    return churn.churn_risk_score(_flags(s), latest_accounts(s.accounts))
+    risk_cols = ["support_calls", "late_payments", "complaints_6m"]
+    return churn.churn_risk_score(_flags(s), latest_accounts(s.accounts, risk_cols))
 
 
 def retention_worklist(spark: SparkSession, root: str) -> DataFrame:
@@ -39,4 +41,5 @@ def retention_worklist(spark: SparkSession, root: str) -> DataFrame:
 
 
 def churn_rate_by(spark: SparkSession, root: str) -> DataFrame:
-    return churn.churn_rate_by(latest_accounts(Sources(spark, root).accounts))
+    cols = ["plan", "tenure_months", "late_payments", "region", "churned"]
+    return churn.churn_rate_by(latest_accounts(Sources(spark, root).accounts, cols))

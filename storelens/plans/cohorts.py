@@ -25,7 +25,7 @@ def cohort_revenue(spark: SparkSession, root: str) -> DataFrame:
 
 def signup_retention(spark: SparkSession, root: str) -> DataFrame:
     s = Sources(spark, root)
-    return cohorts.signup_retention(s.order_lines, with_signup(latest_accounts(s.accounts)))
+    return cohorts.signup_retention(s.order_lines, with_signup(latest_accounts(s.accounts, ["signup_date"])))
 
 
 def retention_matrix(spark: SparkSession, root: str) -> DataFrame:

@@ -53,7 +53,7 @@ def engagement_eda_run(spark: SparkSession, root: str) -> DataFrame:
 
 
 def box_stats(spark: SparkSession, root: str) -> DataFrame:
-    acc = latest_accounts(Sources(spark, root).accounts)
+    acc = latest_accounts(Sources(spark, root).accounts, ["support_calls", "churned"])
     return stats.box_stats(acc, "support_calls", "churned")
 
 

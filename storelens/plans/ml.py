@@ -25,7 +25,8 @@ def label_encode(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _customers(spark: SparkSession, root: str) -> DataFrame:
-    return latest_accounts(Sources(spark, root).accounts)
+    cols = ml.CHURN_CATEGORIES + ml.CHURN_NUMERIC + ["churned"]
+    return latest_accounts(Sources(spark, root).accounts, cols)
 
 
 def train_test_split(spark: SparkSession, root: str) -> DataFrame:

@@ -13,7 +13,7 @@ from storelens.sources.tables import write_parquet
 
 def sales_measures(spark: SparkSession, root: str) -> DataFrame:
     s = Sources(spark, root)
-    return sales.sales_measures(s.order_lines, latest_accounts(s.accounts))
+    return sales.sales_measures(s.order_lines, latest_accounts(s.accounts, ["region"]))
 
 
 def sales_by_dimension(spark: SparkSession, root: str) -> DataFrame:

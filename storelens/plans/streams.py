@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storelens.operators.base import latest_accounts
+from storelens.operators.warehouse import SCD_TRACKED
 from storelens.plans.sources import Sources
 from storelens.session import checkpoint_root, output_path
 from storelens.sources.tables import SCHEMAS, table_path
@@ -55,7 +56,7 @@ def stream_order_lines_upsert(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_customer_changes(spark: SparkSession, root: str) -> DataFrame:
     out, ckpt = _dirs(spark, root, "customer_dimension")
-    accounts = latest_accounts(Sources(spark, root).accounts)
+    accounts = latest_accounts(Sources(spark, root).accounts, SCD_TRACKED)
     jobs.customer_change_stream(_stream(spark, root, "account_updates"), accounts, out, ckpt)
     return jobs.current_dimension(spark, out).drop("customer_sk")
 

@@ -11,6 +11,7 @@ from storelens.plans.sources import Sources
 from storelens.session import checkpoint_root, output_path
 
 DATABASE = "storelens_wh"
+GEO = ["city", "state", "country"]
 
 # Typed table definitions, created when absent.
 TABLE_DDL = {
@@ -72,7 +73,7 @@ def build_product_dimension(spark: SparkSession, root: str) -> DataFrame:
 
 def customer_dimension(spark: SparkSession, root: str) -> DataFrame:
     s = Sources(spark, root)
-    return wh.customer_scd2_merge(latest_accounts(s.accounts), s.account_updates)
+    return wh.customer_scd2_merge(latest_accounts(s.accounts, wh.SCD_TRACKED), s.account_updates)
 
 
 def customer_scd2_merge(spark: SparkSession, root: str, database: str = DATABASE) -> DataFrame:
@@ -90,7 +91,8 @@ def customer_scd2_merge(spark: SparkSession, root: str, database: str = DATABASE
         current = (spark.sql(f"DESCRIBE TABLE EXTENDED {table}")
                    .where(F.col("col_name") == "Location").first()["data_type"])
     if current is None or not current.rstrip("/").endswith(folder.rstrip("/").split("/")[-1]):
-        merged = wh.customer_scd2_merge(latest_accounts(s.accounts), s.account_updates)
+        merged = wh.customer_scd2_merge(latest_accounts(s.accounts, wh.SCD_TRACKED),
+                                         s.account_updates)
         merged.write.mode("overwrite").parquet(folder)
         if current is None:
             spark.sql(f"CREATE TABLE {table} USING parquet LOCATION '{folder}'")
@@ -102,7 +104,7 @@ def customer_scd2_merge(spark: SparkSession, root: str, database: str = DATABASE
 
 def monthly_sales_snapshot(spark: SparkSession, root: str) -> DataFrame:
     s = Sources(spark, root)
-    return wh.monthly_sales_snapshot(s.order_lines, latest_accounts(s.accounts))
+    return wh.monthly_sales_snapshot(s.order_lines, latest_accounts(s.accounts, GEO))
 
 
 def check_constraints(spark: SparkSession, root: str) -> DataFrame:
@@ -161,14 +163,14 @@ def warehouse_build(spark: SparkSession, root: str, batch_id: str = "wh-batch-1"
     products = wh.build_product_dimension(
         s.catalog, existing if existing.limit(1).count() else None).checkpoint()
     _insert(products, tbl("dim_product"))
-    _insert(wh.build_geography_dimension(latest_accounts(s.accounts), customers),
+    _insert(wh.build_geography_dimension(latest_accounts(s.accounts, GEO + ["region"]), customers),
             tbl("dim_geography"))
     _insert(wh.build_channel_dimension(s.order_lines), tbl("dim_channel"))
     fact = wh.build_fact_sales(s.order_lines, customers, spark.table(tbl("dim_product")),
                                spark.table(tbl("dim_geography")), spark.table(tbl("dim_channel")),
                                batch_id)
     _insert(fact, tbl("fact_sales"))
-    snapshot = wh.monthly_sales_snapshot(s.order_lines, latest_accounts(s.accounts))
+    snapshot = wh.monthly_sales_snapshot(s.order_lines, latest_accounts(s.accounts, GEO))
     _insert(snapshot, tbl("fact_monthly_snapshot"))
     star_constraints(spark, database).write.mode("overwrite").parquet(
         output_path(spark, "warehouse", "constraint_report"))
@@ -191,7 +193,8 @@ def category_revenue_rank(spark: SparkSession, root: str) -> DataFrame:
 
 def customer_lifetime_value(spark: SparkSession, root: str) -> DataFrame:
     s = Sources(spark, root)
-    return wh.customer_lifetime_value(s.order_lines, latest_accounts(s.accounts))
+    return wh.customer_lifetime_value(
+        s.order_lines, latest_accounts(s.accounts, ["full_name", "segment", "city", "region"]))
 
 
 def cltv_segment_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -209,4 +212,4 @@ def rolling_monthly_revenue(spark: SparkSession, root: str) -> DataFrame:
 
 def geo_revenue(spark: SparkSession, root: str) -> DataFrame:
     s = Sources(spark, root)
-    return wh.geo_revenue(s.order_lines, latest_accounts(s.accounts))
+    return wh.geo_revenue(s.order_lines, latest_accounts(s.accounts, ["region", "state", "city"]))
