@@ -1,36 +1,54 @@
 """Positions in a global order, computed without a single-task sort.
 
 A window without ``partitionBy`` sends every row to one task. For tables
-that grow with the data (customers, products) this helper sorts with range
-partitioning instead, counts rows per partition, and numbers rows as
-partition offset + position within the partition (``zipWithIndex``), so
-the work stays spread over all executors.
+that grow with the data (customers, products) this helper instead:
+
+1. range-partitions the rows on the order and sorts within each partition;
+2. tags each row with ``monotonically_increasing_id``, whose high bits are
+   the partition number and low bits the row's index inside it, and
+   checkpoints the result so every later use sees the same numbering;
+3. counts rows per partition (one small row per partition), turns the
+   counts into offsets, and broadcasts that bounded table back.
+
+Everything stays in the JVM; no row passes through Python or the driver.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+_LOW_BITS = 33
 
 
 def with_position(df: DataFrame, order: list[Column | str], name: str = "position",
                   start: int = 1) -> DataFrame:
     """Add ``name`` = ``start`` + 0-based position of the row in ``order``.
 
-    ``order`` must be a total order (include a unique key as the last
-    tie-break) for the result to be deterministic.
+    ``order`` must be a total order (end with a unique key) for the result
+    to be deterministic. Needs the session's checkpoint folder.
     """
-    ordered = df.orderBy(*order)
-    schema = StructType(ordered.schema.fields + [StructField(name, LongType(), False)])
-    indexed = ordered.rdd.zipWithIndex().map(lambda p: (*p[0], p[1] + start))
-    return ordered.sparkSession.createDataFrame(indexed, schema)
+    from storelens.session import checkpoint_root
+
+    spark = df.sparkSession
+    checkpoint_root(spark)
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tagged = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+              .withColumn("_mid", F.monotonically_increasing_id())
+              .withColumn("_pid", F.shiftright("_mid", _LOW_BITS))
+              .withColumn("_local", F.col("_mid") - F.shiftleft(F.col("_pid"), _LOW_BITS))
+              .checkpoint())
+    counts = tagged.groupBy("_pid").agg(F.count("*").alias("_cnt"))
+    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_pid", F.coalesce(F.sum("_cnt").over(before), F.lit(0)).alias("_off"))
+    return (tagged.join(F.broadcast(offsets), "_pid")
+            .withColumn(name, (F.col("_off") + F.col("_local") + F.lit(start)).cast("long"))
+            .drop("_mid", "_pid", "_local", "_off"))
 
 
 def ntile_of(position: Column, total: Column, tiles: int) -> Column:
     """NTILE bucket (1-based) of a 1-based position among ``total`` rows:
     sizes as equal as possible, earlier buckets larger."""
-    from pyspark.sql import functions as F
-
     q = F.floor(total / tiles)
     rem = total - q * tiles
     big = rem * (q + 1)
