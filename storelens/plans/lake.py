@@ -48,7 +48,13 @@ def land_and_curate(spark: SparkSession, events: DataFrame, days: list[dt.date])
     parts = ("year", "month", "day")
     write_json_lines(cluster_for_write(lake.with_day_partitions(todays), parts, "event_id"),
                      p["raw"], parts)
-    raw = spark.read.schema(lake.RAW_SCHEMA).json(p["raw"]).where(lake.day_filter(days))
+    day_dirs = [f"{p['raw']}/year={d.year:04d}/month={d.month:02d}/day={d.day:02d}" for d in days]
+    landed = {r[0] for r in todays.select("ingest_date").distinct().collect()}
+    day_dirs = [f for d, f in zip(days, day_dirs) if d in landed]
+    if not day_dirs:
+        return
+    raw = (spark.read.schema(lake.RAW_SCHEMA).option("basePath", p["raw"]).json(day_dirs)
+           .where(lake.day_filter(days)))
     curated = lake.curate_events(raw.drop("year", "month", "day"))
     write_parquet(cluster_for_write(curated, ("batch_date",), "event_id"), p["curated"],
                   ("batch_date",))
