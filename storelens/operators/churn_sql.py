@@ -92,3 +92,31 @@ REFERENCE_SQL = {
     "monthly_churn": MONTHLY_CHURN,
     "churn_rate_by": CHURN_RATE_BY,
 }
+
+CHURN_RISK_SCORE = _FLAGS + """
+, r AS (SELECT customer_id, arg_max(support_calls, extracted_at) AS support_calls,
+          arg_max(late_payments, extracted_at) AS late_payments,
+          arg_max(complaints_6m, extracted_at) AS complaints_6m FROM accounts GROUP BY 1),
+s AS (
+  SELECT f.*, r.support_calls, r.late_payments, r.complaints_6m,
+    CAST((CASE WHEN tenure_months < 12 THEN 30 ELSE 0 END + CASE WHEN support_calls > 7 THEN 25 ELSE 0 END
+      + CASE WHEN late_payments > 3 THEN 25 ELSE 0 END + CASE WHEN plan = 'Basic' THEN 10 ELSE 0 END
+      + CASE WHEN complaints_6m > 2 THEN 10 ELSE 0 END) * 0.01 AS DECIMAL(3,2)) AS churn_score
+  FROM flags f JOIN r USING (customer_id)
+)
+SELECT customer_id, plan, region, tenure_months, days_since_last_order, total_orders, total_spent,
+  support_calls, late_payments, complaints_6m, churn_score,
+  CASE WHEN churn_score >= 0.60 THEN 'High Risk' WHEN churn_score >= 0.30 THEN 'Medium Risk' ELSE 'Low Risk' END
+    AS risk_segment
+FROM s
+"""
+
+RETENTION_WORKLIST = """
+WITH s AS (""" + CHURN_RISK_SCORE + """), k AS (SELECT * FROM s WHERE risk_segment IN ('High Risk', 'Medium Risk'))
+SELECT customer_id, plan, region, tenure_months, days_since_last_order, support_calls, late_payments,
+  churn_score, risk_segment, CAST(rank() OVER (ORDER BY churn_score DESC) AS INTEGER) AS risk_rank
+FROM k
+"""
+
+REFERENCE_SQL["churn_risk_score"] = CHURN_RISK_SCORE
+REFERENCE_SQL["retention_worklist"] = RETENTION_WORKLIST

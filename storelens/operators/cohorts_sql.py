@@ -46,3 +46,34 @@ REFERENCE_SQL = {
     "first_order_retention": FIRST_ORDER_RETENTION,
     "cohort_revenue": COHORT_REVENUE,
 }
+
+_SIGNUP = """
+WITH l AS (SELECT DISTINCT * FROM order_lines),
+o AS (SELECT order_id, CAST(min(order_ts) AS DATE) AS order_date, arg_min(customer_id, line_no) AS customer_id
+      FROM l GROUP BY order_id),
+a AS (SELECT customer_id, trim(arg_max(signup_date, extracted_at)) AS s FROM accounts GROUP BY 1),
+u AS (SELECT customer_id,
+        CASE WHEN regexp_full_match(s, '\\d{4}-\\d{2}-\\d{2}') THEN try_strptime(s, '%Y-%m-%d')::DATE
+             WHEN regexp_full_match(s, '\\d{4}/\\d{2}/\\d{2}') THEN try_strptime(s, '%Y/%m/%d')::DATE END AS signup
+      FROM a),
+x AS (SELECT o.customer_id, CAST(date_trunc('month', signup) AS DATE) AS cohort,
+        CAST((year(order_date) * 12 + month(order_date)) - (year(signup) * 12 + month(signup)) AS INTEGER)
+          AS months_since
+      FROM o JOIN u USING (customer_id) WHERE signup IS NOT NULL AND order_date >= signup),
+g AS (SELECT cohort, months_since, count(DISTINCT customer_id) AS users FROM x GROUP BY 1, 2),
+r AS (SELECT g.*, z.users AS cohort_size,
+        round_even(g.users * 100.0 / z.users, 1) AS retention_pct
+      FROM g LEFT JOIN g z ON z.cohort = g.cohort AND z.months_since = 0)
+"""
+
+COHORT_REPORT_RUN = _SIGNUP + "SELECT cohort, months_since, users, cohort_size, retention_pct FROM r"
+
+RETENTION_SUMMARY = _SIGNUP + """
+SELECT count(DISTINCT cohort) AS cohorts,
+  avg(retention_pct) FILTER (WHERE months_since = 1) AS avg_month1_retention,
+  avg(retention_pct) FILTER (WHERE months_since = 3) AS avg_month3_retention
+FROM r
+"""
+
+REFERENCE_SQL["cohort_report_run"] = COHORT_REPORT_RUN
+REFERENCE_SQL["retention_summary"] = RETENTION_SUMMARY

@@ -49,3 +49,21 @@ REFERENCE_SQL = {
     "platform_trends": PLATFORM_TRENDS,
     "platform_winners": PLATFORM_WINNERS,
 }
+
+PLATFORM_SUMMARY = """
+WITH k AS (""" + PLATFORM_MONTHS + """)
+SELECT platform, sum(reach) AS total_reach, sum(engagements) AS total_engagements,
+  sum(followers_gained) AS total_followers,
+  CAST(sum(CAST(ad_spend AS DECIMAL(24,2))) AS DOUBLE) AS total_spend,
+  CAST(sum(CAST(revenue AS DECIMAL(24,2))) AS DOUBLE) AS total_revenue,
+  round_even(avg(engagement_rate), 2) AS avg_eng_rate, round_even(avg(roas), 2) AS avg_roas,
+  round_even(avg(cpm), 2) AS avg_cpm,
+  round_even(sum(reach) / nullif(CAST(sum(CAST(ad_spend AS DECIMAL(24,2))) AS DOUBLE), 0), 2) AS reach_per_dollar,
+  round_even(sum(engagements) / nullif(CAST(sum(CAST(ad_spend AS DECIMAL(24,2))) AS DOUBLE), 0), 2)
+    AS engagement_per_dollar,
+  round_even(sum(followers_gained) / nullif(CAST(sum(CAST(ad_spend AS DECIMAL(24,2))) AS DOUBLE), 0), 2)
+    AS follower_per_dollar
+FROM k GROUP BY platform
+"""
+
+REFERENCE_SQL["platform_summary"] = PLATFORM_SUMMARY

@@ -104,3 +104,20 @@ REFERENCE_SQL = {
     "geo_revenue": GEO_REVENUE,
     "check_constraints": CHECK_CONSTRAINTS,
 }
+
+BUILD_DIM_DATE = """
+WITH span AS (SELECT CAST(min(order_ts) AS DATE) AS a, CAST(max(order_ts) AS DATE) AS b FROM order_lines),
+d AS (SELECT CAST(unnest(generate_series(a, b, INTERVAL 1 DAY)) AS DATE) AS full_date FROM span)
+SELECT CAST(strftime(full_date, '%Y%m%d') AS INTEGER) AS date_key, full_date,
+  CAST(isodow(full_date) AS SMALLINT) AS day_of_week, strftime(full_date, '%A') AS day_name,
+  CAST(day(full_date) AS SMALLINT) AS day_of_month, CAST(dayofyear(full_date) AS SMALLINT) AS day_of_year,
+  CAST(weekofyear(full_date) AS SMALLINT) AS week_of_year, CAST(month(full_date) AS SMALLINT) AS month_number,
+  strftime(full_date, '%B') AS month_name, strftime(full_date, '%b') AS month_abbr,
+  CAST(quarter(full_date) AS SMALLINT) AS quarter, 'Q' || CAST(quarter(full_date) AS VARCHAR) AS quarter_name,
+  CAST(year(full_date) AS SMALLINT) AS year, CAST(year(full_date) AS SMALLINT) AS fiscal_year,
+  CAST(quarter(full_date) AS SMALLINT) AS fiscal_quarter, isodow(full_date) >= 6 AS is_weekend,
+  false AS is_holiday
+FROM d
+"""
+
+REFERENCE_SQL["build_dim_date"] = BUILD_DIM_DATE
