@@ -44,3 +44,38 @@ REFERENCE_SQL = {
     "conversion_matrix": CONVERSION_MATRIX,
     "funnel_monthly": FUNNEL_MONTHLY,
 }
+
+FUNNEL_REPORT_RUN = _ENFORCED + """
+, t AS (SELECT sum(v1) AS a, sum(v2) AS b, sum(v3) AS c, sum(v4) AS d, sum(v5) AS e FROM f),
+st AS (
+  SELECT 1 AS stage_order, 'Visit' AS stage, a AS users, a AS first FROM t
+  UNION ALL SELECT 2, 'Product View', b, a FROM t
+  UNION ALL SELECT 3, 'Add to Cart', c, a FROM t
+  UNION ALL SELECT 4, 'Checkout', d, a FROM t
+  UNION ALL SELECT 5, 'Purchase', e, a FROM t
+)
+SELECT CAST(stage_order AS INTEGER) AS stage_order, stage, users,
+  round_even(users * 100.0 / nullif(first, 0), 1) AS pct_of_visits,
+  CASE WHEN stage_order = 1 THEN 100.0
+       ELSE round_even(users * 100.0 / nullif(lag(users) OVER (ORDER BY stage_order), 0), 1) END AS step_conversion,
+  coalesce(lag(users) OVER (ORDER BY stage_order) - users, 0) AS drop_off
+FROM st
+"""
+
+FUNNEL_STAGE_PROFILE = _ENFORCED + """
+, t AS (SELECT 'channel' AS dimension, channel AS value, v1, v2, v3, v4, v5 FROM f
+        UNION ALL SELECT 'device', device, v1, v2, v3, v4, v5 FROM f WHERE device IS NOT NULL),
+g AS (SELECT dimension, value, sum(v1) AS a, sum(v2) AS b, sum(v3) AS c, sum(v4) AS d, sum(v5) AS e
+      FROM t GROUP BY 1, 2),
+st AS (SELECT dimension, value, 1 AS stage_order, 'Visit' AS stage, a AS users, a FROM g
+      UNION ALL SELECT dimension, value, 2, 'Product View', b, a FROM g
+      UNION ALL SELECT dimension, value, 3, 'Add to Cart', c, a FROM g
+      UNION ALL SELECT dimension, value, 4, 'Checkout', d, a FROM g
+      UNION ALL SELECT dimension, value, 5, 'Purchase', e, a FROM g)
+SELECT dimension, value, CAST(stage_order AS INTEGER) AS stage_order, stage, users,
+  users * 100.0 / nullif(a, 0) AS pct_of_visits
+FROM st
+"""
+
+REFERENCE_SQL["funnel_report_run"] = FUNNEL_REPORT_RUN
+REFERENCE_SQL["funnel_stage_profile"] = FUNNEL_STAGE_PROFILE

@@ -69,3 +69,24 @@ REFERENCE_SQL = {
     "acquisition_and_churn": ACQUISITION_AND_CHURN,
     "nps_monthly": NPS_MONTHLY,
 }
+
+PRODUCT_KPIS = """
+WITH l AS (SELECT DISTINCT * FROM order_lines),
+done AS (SELECT order_id FROM l GROUP BY order_id HAVING lower(trim(arg_min(status, line_no))) = 'completed'),
+c AS (SELECT DISTINCT product_id, product_name, category AS cat, cost_price FROM catalog),
+j AS (SELECT l.product_id, c.product_name, c.cat, quantity, unit_price, cost_price
+      FROM l JOIN done USING (order_id) JOIN c USING (product_id)),
+g AS (SELECT product_id, product_name, cat AS category, count(*) AS units_sold,
+        sum(CAST(unit_price AS DECIMAL(18,4)) * quantity) AS rev, sum(CAST(cost_price AS DECIMAL(18,4)) * quantity) AS cost
+      FROM j GROUP BY 1, 2, 3),
+m AS (SELECT *, rev - cost AS profit, (rev - cost) * 100.0 / nullif(rev, 0) AS margin FROM g),
+r AS (SELECT product_id, product_name, category, units_sold, CAST(rev AS DOUBLE) AS gross_revenue,
+        CAST(profit AS DOUBLE) AS gross_profit, round(margin, 2) AS margin_pct,
+        CAST(rank() OVER (ORDER BY rev DESC NULLS FIRST) AS INTEGER) AS revenue_rank,
+        CAST(rank() OVER (ORDER BY margin DESC NULLS FIRST) AS INTEGER) AS margin_rank,
+        CAST(rank() OVER (PARTITION BY category ORDER BY rev DESC NULLS FIRST) AS INTEGER) AS rank_in_category
+      FROM m)
+SELECT * FROM r WHERE revenue_rank <= 20
+"""
+
+REFERENCE_SQL["product_kpis"] = PRODUCT_KPIS

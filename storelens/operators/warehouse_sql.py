@@ -121,3 +121,67 @@ FROM d
 """
 
 REFERENCE_SQL["build_dim_date"] = BUILD_DIM_DATE
+
+CUSTOMER_LIFETIME_VALUE = _LINES + """
+, a AS (SELECT customer_id, arg_max(full_name, extracted_at) AS full_name, arg_max(segment, extracted_at) AS segment,
+          arg_max(city, extracted_at) AS city, arg_max(region, extracted_at) AS region FROM accounts GROUP BY 1),
+g AS (SELECT customer_id, min(CAST(order_ts AS DATE)) AS first_purchase, max(CAST(order_ts AS DATE)) AS last_purchase,
+        count(DISTINCT order_id) AS total_orders, sum(net) AS total_spent, avg(net) AS aov,
+        count(DISTINCT date_trunc('month', order_ts)) AS active_months
+      FROM y WHERE st NOT IN ('returned', 'cancelled') GROUP BY 1),
+j AS (SELECT * FROM g JOIN a USING (customer_id))
+SELECT customer_id, full_name, segment, city, region, first_purchase, last_purchase, total_orders, total_spent,
+  CAST(round(aov, 2) AS DOUBLE) AS avg_order_value,
+  CAST(last_purchase - first_purchase AS INTEGER) AS customer_lifespan_days, active_months,
+  ((CAST(total_spent * 100 AS BIGINT) * 2 + active_months) // (2 * active_months)) / 100.0
+    AS avg_monthly_spend,
+  CAST(ntile(4) OVER (ORDER BY total_spent DESC NULLS LAST, customer_id) AS INTEGER) AS spend_quartile,
+  CASE WHEN total_orders >= 10 AND total_spent >= 50000 THEN 'Champion'
+       WHEN total_orders >= 5 AND total_spent >= 20000 THEN 'Loyal'
+       WHEN total_orders >= 3 AND total_spent >= 5000 THEN 'Potential'
+       WHEN last_purchase >= DATE '2025-01-01' - INTERVAL 90 DAY THEN 'New' ELSE 'At Risk' END AS rfm_segment
+FROM j
+"""
+
+PRODUCT_PERFORMANCE = _LINES + """
+, c AS (SELECT DISTINCT product_id, category AS cat, product_name, brand,
+          CASE WHEN list_price > 0 AND list_price <= 100 THEN 'Budget' WHEN list_price > 100 AND list_price <= 500 THEN 'Mid-range'
+               WHEN list_price > 500 AND list_price <= 1000 THEN 'Premium' WHEN list_price > 1000 THEN 'Luxury' END AS price_tier
+        FROM catalog),
+j AS (SELECT y.*, c.cat AS category_c, c.product_name, c.brand, c.price_tier,
+        round(CASE WHEN net <> 0 THEN profit * 100 / net END, 2) AS margin
+      FROM y JOIN c USING (product_id) WHERE st <> 'returned'),
+g AS (SELECT category_c AS category, product_name, brand, price_tier, sum(quantity) AS units_sold,
+        sum(net) AS total_revenue, sum(profit) AS total_profit, round(avg(margin), 2) AS avg_margin_pct
+      FROM j GROUP BY 1, 2, 3, 4)
+SELECT category, product_name, brand, price_tier, CAST(units_sold AS BIGINT) AS units_sold, total_revenue, total_profit,
+  CAST(avg_margin_pct AS DOUBLE) AS avg_margin_pct,
+  CAST(rank() OVER (ORDER BY total_revenue DESC NULLS FIRST) AS INTEGER) AS revenue_rank,
+  CAST(rank() OVER (PARTITION BY category ORDER BY total_revenue DESC NULLS FIRST) AS INTEGER) AS rank_in_category
+FROM g
+"""
+
+MONTHLY_SALES_SNAPSHOT = """
+WITH l AS (SELECT DISTINCT * FROM order_lines),
+x AS (SELECT *, round(CAST(unit_price AS DECIMAL(18,4)) * quantity, 2) AS gross,
+        round(CAST(unit_price AS DECIMAL(18,4)) * quantity * (100 - discount_pct) * 0.01, 2) AS net,
+        round(CAST(unit_cost AS DECIMAL(18,4)) * quantity, 2) AS cost,
+        CASE WHEN lower(trim(status)) = 'returned' THEN 1 ELSE 0 END AS ret FROM l),
+a AS (SELECT customer_id, arg_max(city, extracted_at) AS city, arg_max(state, extracted_at) AS state,
+        arg_max(country, extracted_at) AS country FROM accounts GROUP BY 1),
+g AS (SELECT year(order_ts) AS year, month(order_ts) AS month, quarter(order_ts) AS quarter, customer_id, product_id,
+        count(DISTINCT order_id) AS total_orders, sum(quantity) AS total_units, sum(gross) AS gross_revenue,
+        sum(net) AS net_revenue, sum(net - cost) AS total_profit, sum(ret) AS return_count, count(*) AS n
+      FROM x GROUP BY 1, 2, 3, 4, 5)
+SELECT CAST(year AS SMALLINT) AS year, CAST(month AS SMALLINT) AS month, CAST(quarter AS SMALLINT) AS quarter,
+  customer_id, product_id, city, state, country, CAST(total_orders AS INTEGER) AS total_orders,
+  CAST(total_units AS INTEGER) AS total_units, gross_revenue, net_revenue, total_profit,
+  CAST(((CAST(net_revenue * 100 AS BIGINT) * 2 + total_orders) // (2 * total_orders)) / 100.0
+    AS DECIMAL(12,2)) AS avg_order_value, CAST(return_count AS INTEGER) AS return_count,
+  round(return_count * 100.0 / n, 2) AS return_rate_pct
+FROM g LEFT JOIN a USING (customer_id)
+"""
+
+REFERENCE_SQL["customer_lifetime_value"] = CUSTOMER_LIFETIME_VALUE
+REFERENCE_SQL["product_performance"] = PRODUCT_PERFORMANCE
+REFERENCE_SQL["monthly_sales_snapshot"] = MONTHLY_SALES_SNAPSHOT
