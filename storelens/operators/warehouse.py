@@ -9,8 +9,10 @@ Design notes for large inputs:
   hashes of their natural keys: stable across reruns and computed without
   any global ordering. Product keys must follow product_id order, so they
   use the distributed position helper rather than an unpartitioned window.
-* The type-2 merge orders changes per customer only (a window partitioned
-  by customer_id); every customer is independent.
+* The type-2 merge never groups one customer's history into one task:
+  "previous change" and "next version" are equi-joins on global positions
+  (see ``scd2_from_events``), so a customer with a very long history is
+  spread over many tasks like any other rows.
 """
 
 from __future__ import annotations
@@ -139,18 +141,32 @@ def scd2_from_events(events: DataFrame, key: str = "customer_id",
     ``_seq`` (tie-break). A row opens a version when its tracked values
     differ (NULL equal to NULL) from the row before it in (``_ts``,
     ``_seq``) order for the same key; the first row always opens one.
+
+    No step groups one key's history into one task, so a customer with a
+    very long history does not stall the job. Rows get global positions in
+    (key, ``_ts``, ``_seq``) order, computed over range partitions that
+    split a hot key across tasks. "The row before" is an equi-join on
+    position - 1, whose keys are unique and spread evenly. The version
+    number and the end of each version come the same way from the
+    positions of the opening rows.
     """
-    w = Window.partitionBy(key).orderBy("_ts", "_seq")
+    order = [F.col(key), F.col("_ts").asc_nulls_first(), F.col("_seq").asc_nulls_first()]
     vals = F.struct(*[F.col(c) for c in tracked])
-    x = events.withColumn("_vals", vals).withColumn("_prev", F.lag("_vals").over(w))
-    opened = x.where(F.col("_prev").isNull() | ~F.col("_prev").eqNullSafe(F.col("_vals")))
-    w2 = Window.partitionBy(key).orderBy("_ts", "_seq")
-    v = opened.select(
-        key, *tracked,
-        F.col("_ts").alias("effective_start"),
-        F.lead("_ts").over(w2).alias("effective_end"),
-        F.row_number().over(w2).cast("int").alias("version"),
-    )
+    e = events.select(key, "_ts", "_seq", *tracked).withColumn("_vals", vals)
+    pos = with_position(e, order, "_p")
+    prev = pos.select((F.col("_p") + 1).alias("_p"), F.col(key).alias("_pk"),
+                      F.col("_vals").alias("_pv"))
+    x = pos.join(prev, "_p", "left")
+    opened = x.where(F.col("_pk").isNull() | (F.col("_pk") != F.col(key)) |
+                     ~F.col("_pv").eqNullSafe(F.col("_vals")))
+    op = with_position(opened.select(key, "_ts", "_seq", *tracked), order, "_q")
+    first = op.groupBy(key).agg(F.min("_q").alias("_q0"))
+    nxt = op.select((F.col("_q") - 1).alias("_q"), F.col(key).alias("_nk"),
+                    F.col("_ts").alias("_nts"))
+    v = op.join(first, key).join(nxt, "_q", "left")
+    end = F.when(F.col("_nk") == F.col(key), F.col("_nts"))
+    v = v.select(key, *tracked, F.col("_ts").alias("effective_start"), end.alias("effective_end"),
+                 (F.col("_q") - F.col("_q0") + 1).cast("int").alias("version"))
     return v.select(
         hashed_key(key, "effective_start").alias("customer_sk"), key, "version", *tracked,
         "effective_start", "effective_end", F.col("effective_end").isNull().alias("is_current"))
