@@ -54,3 +54,32 @@ def ntile_of(position: Column, total: Column, tiles: int) -> Column:
     big = rem * (q + 1)
     return F.when(position <= big, F.floor((position - 1) / (q + 1)) + 1) \
         .otherwise(rem + F.floor((position - big - 1) / F.greatest(q, F.lit(1))) + 1).cast("int")
+
+
+def with_rank(df: DataFrame, value: str, tie_key: str, name: str, partition: list[str] | None = None,
+              descending: bool = True, nulls_first: bool = False) -> DataFrame:
+    """SQL ``RANK()`` of ``value`` (within ``partition`` groups when given),
+    without a window over a whole group.
+
+    Rows get global positions in (partition, value, tie_key) order; a row's
+    rank is the first position of its (partition, value) minus the first
+    position of its partition, plus one. Both minima are hash aggregates
+    joined back null-safely, so a large group is spread over all tasks like
+    any other rows.
+    """
+    partition = partition or []
+    v = F.col(value)
+    if descending:
+        v_order = v.desc_nulls_first() if nulls_first else v.desc_nulls_last()
+    else:
+        v_order = v.asc_nulls_first() if nulls_first else v.asc_nulls_last()
+    order = [F.col(c).asc_nulls_first() for c in partition] + [v_order, F.col(tie_key)]
+    group = F.struct(*[F.col(c) for c in partition]) if partition else F.struct(F.lit(0))
+    tagged = df.withColumn("_gk", group).withColumn("_vk", F.struct(group, v))
+    pos = with_position(tagged, order, "_rp")
+    firsts_v = pos.groupBy(F.col("_vk").alias("_vk2")).agg(F.min("_rp").alias("_v0"))
+    firsts_g = pos.groupBy(F.col("_gk").alias("_gk2")).agg(F.min("_rp").alias("_g0"))
+    out = (pos.join(firsts_v, pos["_vk"].eqNullSafe(firsts_v["_vk2"]))
+           .join(firsts_g, F.col("_gk").eqNullSafe(F.col("_gk2"))))
+    return (out.withColumn(name, (F.col("_v0") - F.col("_g0") + 1).cast("int"))
+            .drop("_rp", "_v0", "_g0", "_gk", "_vk", "_gk2", "_vk2"))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from storelens.functions.expr import (gross_value, growth_pct, half_up, month_start, pct,
                                       status_is)
+from storelens.functions.positions import with_rank
 from storelens.operators.base import distinct_lines, orders
 
 
@@ -92,17 +93,15 @@ def product_kpis(order_lines: DataFrame, catalog: DataFrame, top: int = 20) -> D
         F.sum(gross_value("quantity", "cost_price")).alias("_cost"),
     ).withColumn("_profit", F.col("_rev") - F.col("_cost"))
     per = per.withColumn("_margin", pct("_profit", "_rev"))
-    ranked = per.select(
+    per = with_rank(per, "_rev", "product_id", "revenue_rank", nulls_first=True)
+    per = with_rank(per, "_margin", "product_id", "margin_rank", nulls_first=True)
+    per = with_rank(per, "_rev", "product_id", "rank_in_category", ["category"], nulls_first=True)
+    return per.where(F.col("revenue_rank") <= top).select(
         "product_id", "product_name", "category", "units_sold",
         F.col("_rev").cast("double").alias("gross_revenue"),
         F.col("_profit").cast("double").alias("gross_profit"),
-        half_up("_margin", 2).alias("margin_pct"),
-        F.rank().over(Window.orderBy(F.col("_rev").desc_nulls_first())).alias("revenue_rank"),
-        F.rank().over(Window.orderBy(F.col("_margin").desc_nulls_first())).alias("margin_rank"),
-        F.rank().over(Window.partitionBy("category")
-                      .orderBy(F.col("_rev").desc_nulls_first())).alias("rank_in_category"),
-    )
-    return ranked.where(F.col("revenue_rank") <= top)
+        half_up("_margin", 2).alias("margin_pct"), "revenue_rank", "margin_rank",
+        "rank_in_category")
 
 
 def nps_monthly(nps_responses: DataFrame) -> DataFrame:

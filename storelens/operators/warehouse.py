@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from storelens.functions.expr import (flag, half_up, month_start, pct, price, status_is, strip)
-from storelens.functions.positions import ntile_of, with_position
+from storelens.functions.positions import ntile_of, with_position, with_rank
 from storelens.operators.base import distinct_lines
 from storelens.operators.cleaning import price_tier
 
@@ -369,13 +369,13 @@ def product_performance(order_lines: DataFrame, catalog: DataFrame) -> DataFrame
     g = x.groupBy(*keys).agg(F.sum("quantity").cast("long").alias("units_sold"),
                              F.sum("net").alias("_rev"), F.sum("profit").alias("_profit"),
                              F.avg("margin").alias("_margin"))
+    g = g.withColumn("_tk", F.struct(*keys))
+    g = with_rank(g, "_rev", "_tk", "revenue_rank", nulls_first=True)
+    g = with_rank(g, "_rev", "_tk", "rank_in_category", ["category"], nulls_first=True)
     return g.select(
         *keys, "units_sold", F.col("_rev").cast(_dec(24)).alias("total_revenue"),
         F.col("_profit").cast(_dec(24)).alias("total_profit"),
-        half_up("_margin", 2).alias("avg_margin_pct"),
-        F.rank().over(Window.orderBy(F.col("_rev").desc_nulls_first())).alias("revenue_rank"),
-        F.rank().over(Window.partitionBy("category").orderBy(F.col("_rev").desc_nulls_first()))
-        .alias("rank_in_category"))
+        half_up("_margin", 2).alias("avg_margin_pct"), "revenue_rank", "rank_in_category")
 
 
 def category_revenue_rank(order_lines: DataFrame, catalog: DataFrame) -> DataFrame:

@@ -213,3 +213,19 @@ def test_density_integrates_to_one(spark):
     r = stats.density_curve(df, "likes", points=400).orderBy("point_index").collect()
     step = r[1]["x"] - r[0]["x"]
     assert sum(p["density"] for p in r) * step == pytest.approx(1.0, abs=0.01)
+
+
+def test_rank_helper_matches_sql_rank(spark):
+    from storelens.functions.positions import with_rank
+
+    # Made-up groups with ties and NULL values.
+    rows = [(i, ["a", "b", None][i % 3], [5.0, 3.0, None, 5.0, 1.0][i % 5]) for i in range(40)]
+    df = spark.createDataFrame(rows, "k int, g string, v double")
+    for nulls_first in (True, False):
+        got = with_rank(df, "v", "k", "r", ["g"], nulls_first=nulls_first).select("k", "r")
+        order = F.col("v").desc_nulls_first() if nulls_first else F.col("v").desc_nulls_last()
+        ref = df.select("k", F.rank().over(Window.partitionBy("g").orderBy(order)).alias("r"))
+        assert sorted(got.collect()) == sorted(ref.collect())
+        got = with_rank(df, "v", "k", "r", nulls_first=nulls_first).select("k", "r")
+        ref = df.select("k", F.rank().over(Window.orderBy(order)).alias("r"))
+        assert sorted(got.collect()) == sorted(ref.collect())
