@@ -21,6 +21,32 @@ from pyspark.sql import functions as F
 _LOW_BITS = 33
 
 
+def _tagged(df: DataFrame, order: list[Column | str]) -> DataFrame:
+    """Rows range-partitioned and sorted on ``order``, tagged with their
+    partition (``_pid``) and index inside it (``_local``), checkpointed so
+    every later use sees the same numbering."""
+    from storelens.session import checkpoint_root
+
+    spark = df.sparkSession
+    checkpoint_root(spark)
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+            .withColumn("_mid", F.monotonically_increasing_id())
+            .withColumn("_pid", F.shiftright("_mid", _LOW_BITS))
+            .withColumn("_local", F.col("_mid") - F.shiftleft(F.col("_pid"), _LOW_BITS))
+            .drop("_mid")
+            .checkpoint())
+
+
+def _offsets(tagged: DataFrame, sums: dict[str, Column]) -> DataFrame:
+    """Per partition, the totals of all earlier partitions (one row per
+    partition, so the table is bounded by the partition count)."""
+    totals = tagged.groupBy("_pid").agg(*[agg.alias(k) for k, agg in sums.items()])
+    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    return totals.select("_pid", *[F.coalesce(F.sum(k).over(before), F.lit(0)).alias(f"_off_{k}")
+                                   for k in sums])
+
+
 def with_position(df: DataFrame, order: list[Column | str], name: str = "position",
                   start: int = 1) -> DataFrame:
     """Add ``name`` = ``start`` + 0-based position of the row in ``order``.
@@ -28,22 +54,28 @@ def with_position(df: DataFrame, order: list[Column | str], name: str = "positio
     ``order`` must be a total order (end with a unique key) for the result
     to be deterministic. Needs the session's checkpoint folder.
     """
-    from storelens.session import checkpoint_root
-
-    spark = df.sparkSession
-    checkpoint_root(spark)
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    tagged = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
-              .withColumn("_mid", F.monotonically_increasing_id())
-              .withColumn("_pid", F.shiftright("_mid", _LOW_BITS))
-              .withColumn("_local", F.col("_mid") - F.shiftleft(F.col("_pid"), _LOW_BITS))
-              .checkpoint())
-    counts = tagged.groupBy("_pid").agg(F.count("*").alias("_cnt"))
-    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_pid", F.coalesce(F.sum("_cnt").over(before), F.lit(0)).alias("_off"))
+    tagged = _tagged(df, order)
+    offsets = _offsets(tagged, {"n": F.count("*")})
     return (tagged.join(F.broadcast(offsets), "_pid")
-            .withColumn(name, (F.col("_off") + F.col("_local") + F.lit(start)).cast("long"))
-            .drop("_mid", "_pid", "_local", "_off"))
+            .withColumn(name, (F.col("_off_n") + F.col("_local") + F.lit(start)).cast("long"))
+            .drop("_pid", "_local", "_off_n"))
+
+
+def with_running_sums(df: DataFrame, order: list[Column | str], cols: list[str],
+                      prefix: str = "running_") -> DataFrame:
+    """Add ``prefix + col`` = sum of ``col`` over this row and every row
+    before it in ``order`` (a total order), without a single-task window:
+    sums run inside each range partition and add the totals of the
+    partitions before it."""
+    tagged = _tagged(df, order)
+    offsets = _offsets(tagged, {c: F.sum(c) for c in cols})
+    w = Window.partitionBy("_pid").orderBy("_local").rowsBetween(Window.unboundedPreceding,
+                                                                  Window.currentRow)
+    inner = tagged.select("*", *[F.sum(c).over(w).alias(f"_in_{c}") for c in cols])
+    out = inner.join(F.broadcast(offsets), "_pid")
+    for c in cols:
+        out = out.withColumn(prefix + c, F.col(f"_off_{c}") + F.col(f"_in_{c}"))
+    return out.drop("_pid", "_local", *[f"_off_{c}" for c in cols], *[f"_in_{c}" for c in cols])
 
 
 def ntile_of(position: Column, total: Column, tiles: int) -> Column:

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from storelens.functions.expr import half_even
-from storelens.functions.positions import with_position
+from storelens.functions.positions import with_position, with_running_sums
 
 CHURN_CATEGORIES = ["plan", "region", "acquisition_channel"]
 CHURN_NUMERIC = ["tenure_months", "monthly_charges", "num_products", "support_calls",
@@ -199,15 +199,14 @@ def _score_counts(scored: DataFrame) -> DataFrame:
 def roc_curve(scored: DataFrame) -> DataFrame:
     """One row per distinct score t (fpr, tpr of scores >= t) plus the
     starting point at +infinity. Scores are first reduced to per-score
-    counts, so the running sums see one row per distinct score."""
+    counts; the running sums over them are distributed (range partitions
+    plus partition offsets), not one window over every score."""
     c = _score_counts(scored)
-    w = Window.orderBy(F.col("threshold").desc()).rowsBetween(Window.unboundedPreceding,
-                                                              Window.currentRow)
-    tot = Window.partitionBy()
-    x = c.select("threshold", F.sum("pos").over(w).alias("tp"), F.sum("neg").over(w).alias("fp"),
-                 F.sum("pos").over(tot).alias("P"), F.sum("neg").over(tot).alias("N"))
-    pts = x.select("threshold", F.try_divide(F.col("fp").cast("double"), F.col("N")).alias("fpr"),
-                   F.try_divide(F.col("tp").cast("double"), F.col("P")).alias("tpr"))
+    totals = c.agg(F.sum("pos").alias("_P"), F.sum("neg").alias("_Ng"))
+    run = with_running_sums(c, [F.col("threshold").desc()], ["pos", "neg"])
+    pts = run.crossJoin(F.broadcast(totals)).select(
+        "threshold", F.try_divide(F.col("running_neg").cast("double"), F.col("_Ng")).alias("fpr"),
+        F.try_divide(F.col("running_pos").cast("double"), F.col("_P")).alias("tpr"))
     start = scored.sparkSession.createDataFrame([(float("inf"), 0.0, 0.0)],
                                                 "threshold double, fpr double, tpr double")
     return start.unionByName(pts)
@@ -216,9 +215,8 @@ def roc_curve(scored: DataFrame) -> DataFrame:
 def roc_auc(scored: DataFrame) -> DataFrame:
     """P(score of a positive > score of a negative), ties counting half."""
     c = _score_counts(scored)
-    below = F.coalesce(F.sum("neg").over(Window.orderBy("threshold").rowsBetween(
-        Window.unboundedPreceding, -1)), F.lit(0))
-    x = c.select("pos", "neg", below.alias("neg_below"))
+    run = with_running_sums(c, [F.col("threshold").asc()], ["neg"])
+    x = run.select("pos", "neg", (F.col("running_neg") - F.col("neg")).alias("neg_below"))
     return x.agg(
         (F.sum("pos") + F.sum("neg")).alias("holdout_customers"),
         F.try_divide(F.sum(F.col("pos") * (F.col("neg_below") + F.col("neg") / 2.0)),
