@@ -164,7 +164,7 @@ def near_duplicates(documents: DataFrame, shingle: int = SHINGLE, similarity: in
     firsts = settled(nodes.groupBy("words_key").agg(F.min("id").alias("node")))
     # one row per text; of rows that share an id the versions stay apart until components are formed
     single = nodes.join(firsts, (nodes["words_key"] == firsts["words_key"]) & (F.col("id") == F.col("node"))) \
-        .select("id", "signature").dropDuplicates(["id"])
+        .select("id", "n_shingles", "signature").dropDuplicates(["id"])
     texts = documents.join(F.broadcast(firsts.select("node")), F.col("id") == F.col("node"), "leftsemi") \
         if firsts.count() <= BROADCAST_ROWS else documents
 
@@ -175,15 +175,19 @@ def near_duplicates(documents: DataFrame, shingle: int = SHINGLE, similarity: in
             for i in range(ROWS // 2):
                 key = mix(key + values[:, :, i])
             yield pa.RecordBatch.from_arrays(
-                [pa.array(key.ravel().view(np.int64)), batch.column("id").take(pa.array(np.repeat(np.arange(len(values)), BANDS)))],
-                names=["band", "id"])
+                [pa.array(key.ravel().view(np.int64)),
+                 *(batch.column(c).take(pa.array(np.repeat(np.arange(len(values)), BANDS))) for c in ("id", "n_shingles"))],
+                names=["band", "id", "n"])
 
     single = settled(single)
-    banded = single.mapInArrow(bands, f"band long, id {id_type}")
+    banded = single.mapInArrow(bands, f"band long, id {id_type}, n long")
     shared = settled(banded.groupBy("band").agg(F.min("id").alias("low"), F.max("id").alias("high"))
                      .where("low < high").select("band"))
     members = settled(banded.join(shared, "band"))  # buckets of one node are done
 
+    def may_reach(n, m):  # the smaller set must be large enough to fill its share of the union
+        return 100 * F.least(n, m) >= similarity * F.greatest(n, m)
+
     def linked(pairs: DataFrame) -> DataFrame:
         plausible = settled(_plausible(pairs, single, similarity, miss))
         return _confirmed(plausible, texts, shingle, similarity)
@@ -192,23 +196,24 @@ def near_duplicates(documents: DataFrame, shingle: int = SHINGLE, similarity: in
     for turn in range(STAR_ROUNDS + 1):
         placed = members.withColumn("component", F.col("id")) if components is None else \
             members.join(components, "id", "left").select(
-                "band", "id", F.coalesce("component_id", "id").alias("component"))
+                "band", "id", "n", F.coalesce("component_id", "id").alias("component"))
         # another centre each round; a bucket within one component is done
         rank = F.xxhash64("id", F.lit(turn)) if turn else F.lit(0).cast("long")
         mixed = settled(placed.groupBy("band").agg(
-            F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n"),
-            F.min(F.struct(rank.alias("rank"), "id", "component")).alias("centre")).where("low < high"))
-        single_pairs, all_pairs = mixed.agg(F.sum("n"), F.sum(F.expr("n * (n - 1) / 2"))).first()
+            F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("size"),
+            F.min(F.struct(rank.alias("rank"), "id", "n", "component")).alias("centre")).where("low < high"))
+        single_pairs, all_pairs = mixed.agg(F.sum("size"), F.sum(F.expr("size * (size - 1) / 2"))).first()
         if not single_pairs:
             break
         rest = placed.join(mixed, "band")
         complete = turn == STAR_ROUNDS or turn > 0 and all_pairs <= 4 * single_pairs
         if complete:
-            other = rest.select("band", F.col("id").alias("b"), F.col("component").alias("its"))
-            pairs = rest.select("band", "id", "component").join(other, "band") \
-                .where("component < its").select(F.col("id").alias("a"), "b")
+            other = rest.select("band", F.col("id").alias("b"), F.col("n").alias("m"), F.col("component").alias("its"))
+            pairs = rest.select("band", "id", "n", "component").join(other, "band") \
+                .where((F.col("component") < F.col("its")) & may_reach(F.col("n"), F.col("m"))).select(F.col("id").alias("a"), "b")
         else:
-            pairs = rest.where(F.col("component") != F.col("centre.component")) \
+            pairs = rest.where((F.col("component") != F.col("centre.component"))
+                               & may_reach(F.col("n"), F.col("centre.n"))) \
                 .select(F.col("id").alias("a"), F.col("centre.id").alias("b"))
         new = settled(linked(settled(pairs.distinct())))
         if not new.isEmpty():
