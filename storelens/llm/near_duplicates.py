@@ -1,6 +1,6 @@
 """Near-duplicate documents by MinHash bands and sequential Bayesian tests.
 
-1. Texts with the same words collapse to one node, whatever their number.
+1. Texts with the same set of shingles collapse to one node, whatever their number.
 2. Bands of MinHash values put similar nodes into common buckets. Each node is
    compared with the smallest node of its buckets, so a bucket of n nodes
    gives n - 1 comparisons.
@@ -47,25 +47,21 @@ def _sign(shingle: int):
     def sign(batches):
         for batch, block in blocks(batches):
             words = block.words(WORD_BYTES, LOWER[block.bytes])
-            hashes, document = words.shingles(shingle)
+            hashes, document = _sets(*words.shingles(shingle))
             size = np.bincount(document, minlength=len(block))
             full = size > 0
             starts = (np.cumsum(size) - size)[full]
             signature = np.zeros((full.sum(), BANDS * ROWS), np.uint32)
             key = np.zeros((full.sum(), 2), np.uint64)
-            distinct = np.zeros(len(block), np.int64)
             if full.any():
                 for i, factor in enumerate(_FACTORS):
                     signature[:, i] = np.minimum.reduceat((hashes * factor) >> np.uint64(32), starts)
-                order = np.arange(len(hashes)).astype(np.uint64)
-                key[:, 0] = np.add.reduceat(mix(hashes + (order - np.repeat(starts, size[full]).astype(np.uint64))), starts)
-                key[:, 1] = np.add.reduceat(mix(hashes), starts)
-                sets = _sets(hashes, document)
-                distinct = np.bincount(sets[1], minlength=len(block))
+                for i in range(2):
+                    key[:, i] = np.add.reduceat(mix(hashes + np.uint64(i)), starts)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), pa.array(distinct, pa.int64()), _column(pa.binary(), 16, key, full),
+                [batch.column("id"), pa.array(size, pa.int64()), _column(pa.binary(), 16, key, full),
                  _column(pa.binary(), 4 * BANDS * ROWS, signature, full)],
-                names=["id", "n_shingles", "words_key", "signature"])
+                names=["id", "n_shingles", "set_key", "signature"])
     return sign
 
 
@@ -159,11 +155,11 @@ def near_duplicates(documents: DataFrame, shingle: int = SHINGLE, similarity: in
     documents = documents.select(F.col("doc_id").alias("id"), "text")
     id_type = documents.schema["id"].dataType.simpleString()
     signed = settled(documents.mapInArrow(
-        _sign(shingle), f"id {id_type}, n_shingles long, words_key binary, signature binary"))
+        _sign(shingle), f"id {id_type}, n_shingles long, set_key binary, signature binary"))
     nodes = signed.where("signature is not null and id is not null")
-    firsts = settled(nodes.groupBy("words_key").agg(F.min("id").alias("node")))
-    # one row per text; of rows that share an id the versions stay apart until components are formed
-    single = nodes.join(firsts, (nodes["words_key"] == firsts["words_key"]) & (F.col("id") == F.col("node"))) \
+    firsts = settled(nodes.groupBy("set_key").agg(F.min("id").alias("node")))
+    # one row per set; of rows that share an id the versions stay apart until components are formed
+    single = nodes.join(firsts, (nodes["set_key"] == firsts["set_key"]) & (F.col("id") == F.col("node"))) \
         .select("id", "n_shingles", "signature").dropDuplicates(["id"])
     texts = documents.join(F.broadcast(firsts.select("node")), F.col("id") == F.col("node"), "leftsemi") \
         if firsts.count() <= BROADCAST_ROWS else documents
@@ -222,7 +218,7 @@ def near_duplicates(documents: DataFrame, shingle: int = SHINGLE, similarity: in
         if complete:
             break
 
-    out = signed.join(firsts, "words_key", "left").select("id", "n_shingles", F.coalesce("node", "id").alias("node"))
+    out = signed.join(firsts, "set_key", "left").select("id", "n_shingles", F.coalesce("node", "id").alias("node"))
     if components is not None:
         out = out.join(components.withColumnRenamed("id", "node"), "node", "left") \
             .withColumn("node", F.coalesce("component_id", "node"))
