@@ -227,8 +227,9 @@ def remove_repeated(documents: DataFrame, length: int = LENGTH, seed: int = SEED
     once = F.col("n") == 1
     compared = examples.where(F.col("kinds") <= GROUP_LIMIT).groupBy("seed").applyInArrow(compare, f"seed long, around long, spans {_SPANS}")
     counted = examples.where(F.col("kinds") > GROUP_LIMIT).mapInArrow(strings, "seed long, around long, low int, string long")
-    twice = settled(counted.groupBy("string").agg(F.count("*").alias("times")).where("times > 1").select("string"))
-    counted = counted.join(twice, "string").groupBy("seed", "around").agg(F.collect_list(
+    same = ["seed", "low", "string"]  # around another anchor the same place would count as a second one
+    twice = settled(counted.groupBy(same).agg(F.count("*").alias("times")).where("times > 1").select(same))
+    counted = counted.join(twice, same).groupBy("seed", "around").agg(F.collect_list(
         F.struct("low", (F.col("low") + length).alias("high"))).alias("spans"))
     whole = F.array(F.struct(F.lit(seed - length).alias("low"), F.lit(length).alias("high"))).cast(_SPANS)
     repeated = settled(found.where(~once).select("seed", "around", whole.alias("spans")).unionByName(
