@@ -127,7 +127,7 @@ def parse_loose_date(c: str | Column) -> Column:
 def capitalize(c: str | Column) -> Column:
     """Strip white space, then first letter upper case and the rest lower."""
     s = strip(c)
-    return F.concat(F.upper(F.substring(s, 1, 1)), F.lower(F.substring(s, 2, 1 << 20)))
+    return F.concat(F.upper(F.substring(s, 1, 1)), F.lower(F.substring(s, F.lit(2), F.length(s))))
 
 
 def right_closed_bins(c: str | Column, edges: Sequence[float], labels: Sequence[str],

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from storelens.operators import lake
 from storelens.plans.sources import Sources
-from storelens.session import output_path
+from storelens.session import source_path
 from storelens.sources.tables import cluster_for_write, write_json_lines, write_parquet
 
 SERVING = {"daily_category": lake.daily_category,
@@ -17,11 +17,11 @@ SERVING = {"daily_category": lake.daily_category,
            "channel_attribution": lake.channel_attribution}
 
 
-def _paths(spark: SparkSession) -> dict[str, str]:
-    return {"raw": output_path(spark, "lake", "raw", "order_events"),
-            "curated": output_path(spark, "lake", "curated", "order_events"),
-            "serving": output_path(spark, "lake", "serving"),
-            "progress": output_path(spark, "lake", "backfill_progress")}
+def _paths(spark: SparkSession, root: str) -> dict[str, str]:
+    return {"raw": source_path(spark, root, "lake", "raw", "order_events"),
+            "curated": source_path(spark, root, "lake", "curated", "order_events"),
+            "serving": source_path(spark, root, "lake", "serving"),
+            "progress": source_path(spark, root, "lake", "backfill_progress")}
 
 
 def _curated_all(events: DataFrame) -> DataFrame:
@@ -40,10 +40,10 @@ def channel_attribution(spark: SparkSession, root: str) -> DataFrame:
     return lake.channel_attribution(_curated_all(Sources(spark, root).order_events))
 
 
-def land_and_curate(spark: SparkSession, events: DataFrame, days: list[dt.date]) -> None:
+def land_and_curate(spark: SparkSession, root: str, events: DataFrame, days: list[dt.date]) -> None:
     """Land the given days' events as raw JSON, read them back from the raw
     layer (partition-pruned) and write their curated partitions."""
-    p = _paths(spark)
+    p = _paths(spark, root)
     todays = events.where(F.col("ingest_date").isin(days))
     parts = ("year", "month", "day")
     write_json_lines(cluster_for_write(lake.with_day_partitions(todays), parts, "event_id"),
@@ -54,10 +54,10 @@ def land_and_curate(spark: SparkSession, events: DataFrame, days: list[dt.date])
                   ("batch_date",))
 
 
-def rebuild_serving(spark: SparkSession, days: list[dt.date] | None = None) -> None:
+def rebuild_serving(spark: SparkSession, root: str, days: list[dt.date] | None = None) -> None:
     """Serving tables from the curated layer; the per-day table replaces only
     the given days, the cross-day tables are rebuilt whole."""
-    p = _paths(spark)
+    p = _paths(spark, root)
     curated = spark.read.parquet(p["curated"])
     day_rows = curated.where(F.col("batch_date").isin(days)) if days else curated
     write_parquet(cluster_for_write(lake.daily_category(day_rows), ("batch_date",)),
@@ -72,9 +72,9 @@ def lake_daily_batch(spark: SparkSession, root: str, batch_date: dt.date | None
     events = Sources(spark, root).order_events
     if batch_date is None:
         batch_date = events.agg(F.max("ingest_date")).first()[0]
-    land_and_curate(spark, events, [batch_date])
-    rebuild_serving(spark, [batch_date])
-    curated = spark.read.parquet(_paths(spark)["curated"])
+    land_and_curate(spark, root, events, [batch_date])
+    rebuild_serving(spark, root, [batch_date])
+    curated = spark.read.parquet(_paths(spark, root)["curated"])
     return curated.where(F.col("batch_date") == F.lit(batch_date)).select(
         "event_id", "event_ts", *lake.PAYLOAD_FIELDS, "batch_date", "gross_revenue",
         "is_completed", "is_cancelled", "is_returned")
@@ -88,7 +88,7 @@ def lake_backfill(spark: SparkSession, root: str, days_per_run: int = 92) -> Dat
     resumes at the first unfinished one; a run cut short is redone whole,
     and dynamic partition overwrite replaces any partial day it left.
     """
-    p = _paths(spark)
+    p = _paths(spark, root)
     events = Sources(spark, root).order_events
     days = sorted(r[0] for r in events.select("ingest_date").distinct().collect())
     try:
@@ -98,10 +98,10 @@ def lake_backfill(spark: SparkSession, root: str, days_per_run: int = 92) -> Dat
     todo = [d for d in days if d not in done]
     for i in range(0, len(todo), days_per_run):
         chunk = todo[i:i + days_per_run]
-        land_and_curate(spark, events, chunk)
+        land_and_curate(spark, root, events, chunk)
         spark.createDataFrame([(d,) for d in chunk], "batch_date date").write.mode("append") \
             .parquet(p["progress"])
-    rebuild_serving(spark)
+    rebuild_serving(spark, root)
     curated = spark.read.parquet(p["curated"])
     return curated.select("batch_date", "event_id", "event_ts", *lake.PAYLOAD_FIELDS,
                           "gross_revenue", "is_completed", "is_cancelled", "is_returned")

@@ -1,21 +1,24 @@
 """Churn and player valuation model jobs over the raw sources.
 
-Fitted models and their scored tables are kept per source folder for the
-life of the process, so the holdout reports of one model do not retrain it.
+A fitted model is kept per source folder and application, so the holdout
+reports of one model do not retrain it. Each fit writes its scores to a new
+folder, which no later fit replaces.
 """
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storelens.operators import churn, ml
 from storelens.operators.base import latest_accounts
 from storelens.plans.sources import Sources
-from storelens.session import checkpoint_root, output_path
+from storelens.session import checkpoint_root, source_path
 from storelens.sources.tables import write_parquet
 
-_fitted: dict[tuple[str, str], tuple] = {}
+_fitted: dict[tuple[str, str, str], tuple] = {}
 
 
 def label_encode(spark: SparkSession, root: str) -> DataFrame:
@@ -36,16 +39,17 @@ def train_test_split(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _churn(spark: SparkSession, root: str):
-    key = ("churn", root)
+    key = ("churn", spark.sparkContext.applicationId, root)
     if key not in _fitted:
         checkpoint_root(spark)
         frame = ml.churn_frame(_customers(spark, root))
         split = ml.stratified_split(frame, "customer_id", "churned").checkpoint()
         model = ml.fit_churn_model(split)
-        path = output_path(spark, "ml", "churn_scores")
+        path = source_path(spark, root, "ml", "churn_scores", uuid4().hex)
         write_parquet(ml.score_churn(model, split), path)
-        _fitted[key] = (model, spark.read.parquet(path))
-    return _fitted[key]
+        _fitted[key] = (model, path)
+    model, path = _fitted[key]
+    return model, spark.read.parquet(path)
 
 
 def churn_model_run(spark: SparkSession, root: str) -> DataFrame:
@@ -57,7 +61,7 @@ def churn_model_run(spark: SparkSession, root: str) -> DataFrame:
                      ("feature_importance", ml.feature_importance(model, ml.CHURN_FEATURES, spark)),
                      ("top_risk_customers",
                       ml.top_risk_customers(scored, _customers(spark, root)))]:
-        write_parquet(df, output_path(spark, "ml", "churn", name))
+        write_parquet(df, source_path(spark, root, "ml", "churn", name))
     return scored
 
 
@@ -93,7 +97,7 @@ def churn_findings(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _valuation(spark: SparkSession, root: str):
-    key = ("valuation", root)
+    key = ("valuation", spark.sparkContext.applicationId, root)
     if key not in _fitted:
         checkpoint_root(spark)
         players = Sources(spark, root).players
@@ -108,10 +112,11 @@ def _valuation(spark: SparkSession, root: str):
             "player_id", "market_value_m", "in_holdout", "prediction",
             F.bround("prediction", 2).alias("predicted_value_m"),
             F.bround(F.bround("prediction", 2) - F.col("market_value_m"), 2).alias("value_gap_m"))
-        path = output_path(spark, "ml", "valuation_scores")
+        path = source_path(spark, root, "ml", "valuation_scores", uuid4().hex)
         write_parquet(scored, path)
-        _fitted[key] = (model, spark.read.parquet(path), frame)
-    return _fitted[key]
+        _fitted[key] = (model, path, frame)
+    model, path, frame = _fitted[key]
+    return model, spark.read.parquet(path), frame
 
 
 def valuation_features(spark: SparkSession, root: str) -> DataFrame:
@@ -132,7 +137,7 @@ def player_valuation_run(spark: SparkSession, root: str) -> DataFrame:
         ("league_summary", ml.league_summary(players)),
         ("feature_importance", ml.feature_importance(model, ml.VALUATION_FEATURES, spark, 12)),
     ]:
-        write_parquet(df, output_path(spark, "ml", "valuation", name))
+        write_parquet(df, source_path(spark, root, "ml", "valuation", name))
     return scored.select("player_id", "market_value_m", "in_holdout", "predicted_value_m",
                          "value_gap_m")
 

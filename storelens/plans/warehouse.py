@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from storelens.operators import warehouse as wh
 from storelens.operators.base import latest_accounts
 from storelens.plans.sources import Sources
-from storelens.session import checkpoint_root, output_path
+from storelens.session import checkpoint_root, output_path, source_path
 
 DATABASE = "storelens_wh"
 GEO = ["city", "state", "country"]
@@ -78,19 +78,21 @@ def customer_dimension(spark: SparkSession, root: str) -> DataFrame:
 
 def customer_scd2_merge(spark: SparkSession, root: str, database: str = DATABASE) -> DataFrame:
     """Maintain the type-2 customer table: write the merged dimension to a
-    new version folder named by the feed's high-water mark, then point the
-    table at it. The same feed maps to the same folder, so a rerun finds the
+    new version folder named by the high-water marks of the feed and the
+    extract, then point the table at it. The same input maps to the same folder, so a rerun finds the
     table already current and leaves it unchanged."""
     s = Sources(spark, root)
     mark = s.account_updates.agg(F.max("change_id").alias("m"), F.count("*").alias("n")).first()
-    folder = output_path(spark, "warehouse", "dim_customer", f"v_{mark['m']}_{mark['n']}")
+    extract = s.accounts.agg(F.unix_micros(F.max("extracted_at").cast("timestamp")).alias("at"), F.count("*").alias("n")).first()
+    folder = source_path(spark, root, "warehouse", "dim_customer",
+                         f"v_{mark['m']}_{mark['n']}_{extract['at']}_{extract['n']}")
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
     table = f"{database}.dim_customer"
     current = None
     if spark.catalog.tableExists(table):
         current = (spark.sql(f"DESCRIBE TABLE EXTENDED {table}")
                    .where(F.col("col_name") == "Location").first()["data_type"])
-    if current is None or not current.rstrip("/").endswith(folder.rstrip("/").split("/")[-1]):
+    if current is None or not current.rstrip("/").endswith("/".join(folder.split("/")[-4:])):
         merged = wh.customer_scd2_merge(latest_accounts(s.accounts, wh.SCD_TRACKED),
                                          s.account_updates)
         merged.write.mode("overwrite").parquet(folder)

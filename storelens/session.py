@@ -3,12 +3,13 @@
 Jobs that persist tables or cut lineage need a folder every executor can
 reach. They take it from the session: ``spark.checkpoint.dir`` for
 checkpoints and stream state, and ``spark.storelens.output.dir`` (falling back to
-``spark.sql.warehouse.dir``) for written tables. Nothing here picks a
+the checkpoint folder) for written tables. Nothing here picks a
 machine-local temporary folder.
 """
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import SparkSession
@@ -40,15 +41,13 @@ def build_session(master: str | None = None, app: str = "storelens",
     return b.getOrCreate()
 
 
-def _strip_scheme(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
 def output_root(spark: SparkSession) -> str:
-    """Folder for tables the jobs write."""
+    """Folder for tables the jobs write: the configured one, else a folder in
+    the shared checkpoint folder, else in the warehouse."""
     root = spark.conf.get(OUTPUT_CONF, None)
     if not root:
-        root = os.path.join(spark.conf.get("spark.sql.warehouse.dir"), "storelens")
+        shared = spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get("spark.sql.warehouse.dir")
+        root = os.path.join(shared, "storelens")
     return root
 
 
@@ -56,6 +55,13 @@ def output_path(spark: SparkSession, *parts: str) -> str:
     return os.path.join(output_root(spark), *parts)
 
 
+def source_path(spark: SparkSession, source: str, *parts: str) -> str:
+    """Folder for what is written from the tables under ``source``; every
+    source folder has its own, so results of different sources never mix."""
+    tag = hashlib.sha256(source.rstrip("/").encode()).hexdigest()[:16]
+    return output_path(spark, "sources", tag, *parts)
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder named by ``spark.checkpoint.dir``.
 

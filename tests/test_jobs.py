@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from storelens.operators import lake as lake_ops
 from storelens.operators import warehouse as wh
 from storelens.operators.base import latest_accounts
 from storelens.plans import etl, lake, warehouse
+from storelens.session import source_path
 from storelens.sources.tables import read_table
 from storelens.streaming import jobs
 
@@ -53,7 +55,7 @@ def test_lake_day_rerun_is_identical(spark, data_dir, fresh_output):
     a = sorted(lake.lake_daily_batch(spark, root, day).collect())
     b = sorted(lake.lake_daily_batch(spark, root, day).collect())
     assert a == b and a
-    raw = fresh_output / "out" / "lake" / "raw" / "order_events"
+    raw = Path(source_path(spark, root, "lake", "raw", "order_events"))
     assert (raw / f"year={day.year:04d}" / f"month={day.month:02d}" / f"day={day.day:02d}").is_dir()
 
 
@@ -62,14 +64,24 @@ def test_backfill_resumes_and_equals_one_pass(spark, data_dir, fresh_output):
     events = read_table(spark, root, "order_events")
     days = sorted(r[0] for r in events.select("ingest_date").distinct().collect())
     # An earlier run that stopped after the first days.
-    lake.land_and_curate(spark, events, days[:3])
+    lake.land_and_curate(spark, root, events, days[:3])
     spark.createDataFrame([(d,) for d in days[:3]], "batch_date date").write.parquet(
-        str(fresh_output / "out" / "lake" / "backfill_progress"))
+        source_path(spark, root, "lake", "backfill_progress"))
     got = lake.lake_backfill(spark, root, days_per_run=50)
     want = lake_ops.curate_events(events).select(got.columns)
     assert sorted(got.collect()) == sorted(want.collect())
 
 
+def test_lake_keeps_source_folders_apart(spark, data_dir, fresh_output, tmp_path):
+    root, other = _small(data_dir), str(tmp_path / "other")
+    events = read_table(spark, root, "order_events")
+    day = events.agg(F.min("ingest_date")).first()[0]
+    events.where(F.col("ingest_date") == day).write.parquet(f"{other}/order_events.parquet")
+    lake.lake_daily_batch(spark, root)
+    got = lake.lake_backfill(spark, other)
+    assert [r[0] for r in got.select("batch_date").distinct().collect()] == [day]
+
+
 def _two_part_stream(spark, tmp_path, df, name, split_col, schema):
     """Write ``df`` as two files arriving one after the other; the second
     repeats some rows of the first (made-up replays)."""
