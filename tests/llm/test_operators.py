@@ -104,8 +104,34 @@ def test_near_duplicates_of_copies_edits_and_odd_rows(spark, documents):
 
 
 def test_bayes_bounds_never_prune_likely_pairs():
-    need = near_duplicates.least_matches(0.8, 1e-6)
-    assert need[16] <= 16 * 0.8 and need[128] <= 128 * 0.8 and need[128] > 70
+    few, many = (near_duplicates.least_matches(n, 0.8, 1e-6) for n in (16, 128))
+    assert few <= 16 * 0.8 and 70 < many <= 128 * 0.8
+
+
+def test_links_between_look_alikes_survive_blocks(spark, monkeypatch):
+    """Invented texts around one template: many share buckets, few are similar enough."""
+    monkeypatch.setattr(near_duplicates, "BLOCK", 4)
+    monkeypatch.setattr(near_duplicates, "STAR_ROUNDS", 1)
+    rng = np.random.default_rng(3)
+    base = [f"w{i}" for i in range(120)]
+    texts = []
+    for _ in range(60):
+        words = list(base)
+        for at in rng.choice(120, rng.integers(1, 6), replace=False):
+            words[at] = f"x{rng.integers(1 << 30)}"
+        texts.append(" ".join(words))
+    sets = [{tuple(w[i:i + 5]) for i in range(len(w) - 4)} for w in map(str.split, texts)]
+    component = list(range(60))
+    for i in range(60):
+        for j in range(i):
+            if 100 * len(sets[i] & sets[j]) >= 80 * len(sets[i] | sets[j]):
+                low, high = sorted((component[i], component[j]))
+                component = [low if c == high else c for c in component]
+    for sketch in (1024, 100):  # with whole sets in the blocks, and with parts that need the full comparison
+        monkeypatch.setattr(near_duplicates, "SKETCH", sketch)
+        rows = near_duplicates.near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+        assert {r.doc_id: r.component_id for r in rows.collect()} == dict(enumerate(component))
+    assert 1 < len(set(component)) < 50
 
 
 def test_packed_tokens_round_trip(spark, documents):
