@@ -52,8 +52,8 @@ def platform_months(campaign_days: DataFrame) -> DataFrame:
     g = d.groupBy("platform", month_start("day").alias("month")).agg(
         *[F.sum(c).cast("long").alias(c) for c in ["reach", "impressions", "engagements",
                                                    "followers_gained", "clicks", "conversions"]],
-        F.sum(F.col("ad_spend").cast("decimal(20,2)")).cast("double").alias("ad_spend"),
-        F.sum(F.col("revenue").cast("decimal(20,2)")).cast("double").alias("revenue"))
+        F.sum(F.col("ad_spend").cast("decimal(28,8)")).cast("double").alias("ad_spend"),
+        F.sum(F.col("revenue").cast("decimal(28,8)")).cast("double").alias("revenue"))
     return ad_metrics(g)
 
 

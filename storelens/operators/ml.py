@@ -16,6 +16,8 @@ aggregates, so nothing but fitted model parameters reaches the driver.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -40,9 +42,7 @@ VALUATION_FEATURES = [
     "tackles_per_90", "contract_years_left", "international", "int_caps", "weeks_injured",
     "goal_contribution", "contribution_per_90", "prime_age",
 ]
-# 80 rounds at step 0.15: about the learning budget of 300 rounds at 0.05
-# with far fewer sequential Spark jobs per fit.
-VALUATION_BOOSTING = dict(maxIter=80, maxDepth=4, stepSize=0.15, subsamplingRate=0.8, seed=42)
+VALUATION_BOOSTING = dict(maxIter=300, maxDepth=4, stepSize=0.05, subsamplingRate=0.8, seed=42)
 HOLDOUT = 0.2
 MISSING = -1.0
 
@@ -290,12 +290,14 @@ def contiguous_folds(labelled: DataFrame, key: str, k: int = 5) -> DataFrame:
 def cross_validate(frame: DataFrame, k: int = 5, boosting: dict | None = None) -> DataFrame:
     folded = contiguous_folds(frame.where(F.col("market_value_m").isNotNull()), "player_id", k)
     folded = folded.cache()
-    parts = []
-    for i in range(1, k + 1):
+
+    def judged(i: int) -> DataFrame:
         model = fit_valuation(folded.where(F.col("fold") != i), boosting)
         pred = predict_valuation(model, folded.where(F.col("fold") == i))
-        parts.append(regression_metrics(pred).select(F.lit(i).alias("fold"),
-                                                     F.col("holdout_players").alias("players"), "r2"))
+        return regression_metrics(pred).select(F.lit(i).alias("fold"), F.col("holdout_players").alias("players"), "r2")
+
+    with ThreadPoolExecutor(k) as pool:  # a fit is many short jobs in a row, so the folds run side by side
+        parts = list(pool.map(judged, range(1, k + 1)))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -76,7 +76,8 @@ def build_dim_date(order_lines: DataFrame, holidays: Sequence[dt.date] = (),
 
 
 def build_product_dimension(catalog: DataFrame, existing: DataFrame | None = None) -> DataFrame:
-    """Product dimension. Existing keys are kept; new product_ids get keys
+    """Product dimension. Existing keys are kept, also those of products that
+    left the catalog, whose rows stay as they were; new product_ids get keys
     above the current maximum in ascending product_id order."""
     c = catalog.dropDuplicates(["product_id"])
     lp, cp = price("list_price"), price("cost_price")
@@ -102,7 +103,8 @@ def build_product_dimension(catalog: DataFrame, existing: DataFrame | None = Non
     numbered = with_position(new, [F.col("product_id")], "_n")
     numbered = numbered.crossJoin(F.broadcast(top)).withColumn(
         "product_sk", (F.col("_top") + F.col("_n")).cast("long"))
-    return old.select(*cols).unionByName(numbered.select(*cols))
+    departed = existing.join(rows.select("product_id"), "product_id", "left_anti")
+    return old.select(*cols).unionByName(numbered.select(*cols)).unionByName(departed.select(*cols))
 
 
 def hashed_key(*cols: str | Column) -> Column:
@@ -165,10 +167,10 @@ def scd2_from_events(events: DataFrame, key: str = "customer_id",
                     F.col("_ts").alias("_nts"))
     v = op.join(first, key).join(nxt, "_q", "left")
     end = F.when(F.col("_nk") == F.col(key), F.col("_nts"))
-    v = v.select(key, *tracked, F.col("_ts").alias("effective_start"), end.alias("effective_end"),
+    v = v.select(key, "_seq", *tracked, F.col("_ts").alias("effective_start"), end.alias("effective_end"),
                  (F.col("_q") - F.col("_q0") + 1).cast("int").alias("version"))
     return v.select(
-        hashed_key(key, "effective_start").alias("customer_sk"), key, "version", *tracked,
+        hashed_key(key, "effective_start", "_seq").alias("customer_sk"), key, "version", *tracked,
         "effective_start", "effective_end", F.col("effective_end").isNull().alias("is_current"))
 
 

@@ -26,11 +26,11 @@ def _tag(root: str) -> str:
 
 
 def _stream(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """File stream of one table: its Parquet files under ``root`` (the table
-    may be a single file), one file per micro-batch."""
+    """File stream of one table, one file per micro-batch. The path is a
+    pattern because a stream accepts a table that is a single file only
+    that way; a folder of part files matches it too."""
     return (spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", 1)
-            .option("pathGlobFilter", os.path.basename(table_path(root, name)))
-            .parquet(root))
+            .parquet(table_path(root, name)[:-1] + "[t]"))
 
 
 def _dirs(spark: SparkSession, root: str, name: str) -> tuple[str, str]:

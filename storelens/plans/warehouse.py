@@ -9,6 +9,7 @@ from storelens.operators import warehouse as wh
 from storelens.operators.base import latest_accounts
 from storelens.plans.sources import Sources
 from storelens.session import checkpoint_root, output_path, source_path
+from storelens.sources.tables import cluster_for_write
 
 DATABASE = "storelens_wh"
 GEO = ["city", "state", "country"]
@@ -105,8 +106,17 @@ def customer_scd2_merge(spark: SparkSession, root: str, database: str = DATABASE
 
 
 def monthly_sales_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    """Write the months present in the order lines, leaving others as they
+    are, and return the written rows of those months."""
     s = Sources(spark, root)
-    return wh.monthly_sales_snapshot(s.order_lines, latest_accounts(s.accounts, GEO))
+    rows = wh.monthly_sales_snapshot(s.order_lines, latest_accounts(s.accounts, GEO))
+    folder = source_path(spark, root, "warehouse", "monthly_sales")
+    cluster_for_write(rows, ("year", "month"), "customer_id").write.mode("overwrite") \
+        .option("partitionOverwriteMode", "dynamic").partitionBy("year", "month").parquet(folder)
+    months = s.order_lines.select(F.year("order_ts").alias("year"), F.month("order_ts").alias("month")).distinct()
+    written = spark.read.schema(rows.schema).parquet(folder)
+    return written.join(months, written["year"].eqNullSafe(months["year"]) & written["month"].eqNullSafe(months["month"]),
+                        "left_semi").select(rows.columns)
 
 
 def check_constraints(spark: SparkSession, root: str) -> DataFrame:

@@ -11,6 +11,7 @@ repeats rows. ``run_until_caught_up`` drains whatever is available
 from __future__ import annotations
 
 from collections.abc import Callable
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -68,7 +69,7 @@ def customer_change_stream(updates: DataFrame, accounts_latest: DataFrame, root:
     their initial extract row plus their full history (so a change that
     arrives late is placed by its change time), and writes the new
     dimension to a fresh version folder; a small pointer table names the
-    current folder.
+    current folder. A replayed batch starts from the version before it.
     """
     history = f"{root}/history"
     pointer = f"{root}/pointer"
@@ -84,26 +85,30 @@ def customer_change_stream(updates: DataFrame, accounts_latest: DataFrame, root:
         feed = spark.read.parquet(history).join(touched, "customer_id", "left_semi")
         init = accounts_latest.join(touched, "customer_id", "left_semi")
         redone = wh.scd2_from_events(wh.scd2_events(init, feed))
-        current = current_dimension(spark, root)
+        current = current_dimension(spark, root, batch_id)
         if current is None:
             base = wh.customer_scd2_merge(accounts_latest, feed.limit(0))
         else:
             base = current
         merged = base.join(touched, "customer_id", "left_anti").unionByName(redone)
-        folder = f"{root}/versions/v{batch_id:09d}"
-        merged.write.mode("overwrite").parquet(folder)
+        folder = f"{root}/versions/v{batch_id:09d}-{uuid4().hex}"
+        merged.write.parquet(folder)
         (spark.createDataFrame([(batch_id, folder)], "batch_id long, folder string")
          .write.mode("append").parquet(pointer))
 
     run_until_caught_up(updates, handle, checkpoint, "customer_changes")
 
 
-def current_dimension(spark: SparkSession, root: str) -> DataFrame | None:
+def current_dimension(spark: SparkSession, root: str, before: int | None = None) -> DataFrame | None:
+    """The newest version, or the newest that precedes the batch ``before``."""
     pointer = f"{root}/pointer"
     if not table_exists(spark, pointer):
         return None
-    latest = spark.read.parquet(pointer).orderBy(F.col("batch_id").desc()).first()
-    return spark.read.parquet(latest["folder"])
+    versions = spark.read.parquet(pointer)
+    if before is not None:
+        versions = versions.where(F.col("batch_id") < before)
+    latest = versions.orderBy(F.col("batch_id").desc()).first()
+    return latest and spark.read.parquet(latest["folder"])
 
 
 # --------------------------------------------------------------------------- sessions

@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 from storelens.operators import lake as lake_ops
 from storelens.operators import warehouse as wh
 from storelens.operators.base import latest_accounts
-from storelens.plans import etl, lake, warehouse
+from storelens.plans import etl, lake, streams, warehouse
 from storelens.session import source_path
 from storelens.sources.tables import read_table
-from storelens.streaming import jobs
+from storelens.streaming import jobs, merge
 
 
 @pytest.fixture()
@@ -169,3 +169,41 @@ def test_warehouse_build_keeps_keys_across_reruns(spark, data_dir, fresh_output)
     assert fact_a == sorted(b.collect())
     report = spark.read.parquet(str(fresh_output / "out" / "warehouse" / "constraint_report"))
     assert report.where("violations > 0").count() == 0
+
+
+def test_streams_read_tables_of_several_files(spark, data_dir, fresh_output):
+    root = str(fresh_output / "source")
+    lines = read_table(spark, _small(data_dir), "order_lines")
+    lines.repartition(2).write.parquet(f"{root}/order_lines.parquet")
+    got = streams.stream_order_lines_upsert(spark, root)
+    assert got.count() == lines.select("order_id", "line_no").distinct().count()
+
+
+def test_merge_finishes_a_replacement_that_was_stopped(spark, tmp_path):
+    path = str(tmp_path / "t")
+
+    def batch(*rows):
+        return spark.createDataFrame(rows, "k long, at long, day string")
+
+    merge.merge_first(batch((1, 5, "a"), (2, 5, "b")), path, ["k"], "at", "day")
+    # as if the job had stopped after noting new rows for day b and before replacing it
+    batch((2, 3, "b"), (3, 3, "b")).write.parquet(f"{path}-replaced/x")
+    merge._note(spark, path, f"{path}-replaced/x", False)
+    for _ in range(2):
+        merge.merge_first(batch((1, 4, "c")), path, ["k"], "at", "day")
+    assert sorted(tuple(r) for r in spark.read.parquet(path).select("k", "at", "day").collect()) == \
+        [(1, 4, "c"), (2, 3, "b"), (3, 3, "b")]
+
+
+def test_snapshot_replaces_only_the_months_it_holds(spark, data_dir, fresh_output):
+    root = str(fresh_output / "source")
+    small = _small(data_dir)
+    read_table(spark, small, "accounts").write.parquet(f"{root}/accounts.parquet")
+    lines = read_table(spark, small, "order_lines")
+    lines.write.parquet(f"{root}/order_lines.parquet")
+    every = warehouse.monthly_sales_snapshot(spark, root).count()
+    last = lines.agg(F.date_trunc("month", F.max("order_ts")).alias("m")).first()["m"]
+    lines.where(F.col("order_ts") >= F.lit(last)).write.mode("overwrite").parquet(f"{root}/order_lines.parquet")
+    part = warehouse.monthly_sales_snapshot(spark, root)
+    assert {(r["year"], r["month"]) for r in part.collect()} == {(last.year, last.month)}
+    assert spark.read.parquet(source_path(spark, root, "warehouse", "monthly_sales")).count() == every

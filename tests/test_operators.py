@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from storelens.functions import expr
 from storelens.functions.positions import ntile_of, with_position
+from storelens.sources.tables import read_table
 from storelens.operators import anomaly, churn, cleaning, funnel, ml, stats, warehouse
 
 D = dt.date
@@ -97,6 +98,19 @@ def test_scd2_places_late_changes_by_time(spark):
     assert [r["is_current"] for r in c1] == [False, False, True]
     c2 = [r for r in v if r["customer_id"] == 2]
     assert len(c2) == 1 and c2[0]["is_current"]
+    # two different changes at one moment are two versions with keys of their own
+    twice = ups.where("change_id = 11").union(ups.where("change_id = 12").withColumn("changed_at", F.lit(T(2024, 2, 1)).cast("timestamp_ntz")))
+    keys = [r["customer_sk"] for r in warehouse.customer_scd2_merge(acc, twice).collect()]
+    assert len(keys) == len(set(keys)) == 3
+
+
+def test_products_keep_their_keys_after_they_leave_the_catalog(spark, data_dir):
+    catalog = read_table(spark, f"{data_dir}/sf0.001", "catalog")
+    ids = sorted(r[0] for r in catalog.select("product_id").distinct().collect())
+    first = warehouse.build_product_dimension(catalog.where(F.col("product_id") != ids[0]))
+    second = warehouse.build_product_dimension(catalog.where(F.col("product_id") != ids[-1]), first)
+    before, after = ({r["product_id"]: r["product_sk"] for r in d.collect()} for d in (first, second))
+    assert after == {**before, ids[0]: len(ids)}
 
 
 def _series(spark, values, start=D(2024, 1, 1), step=1):
