@@ -21,6 +21,7 @@ import hashlib
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,6 +31,7 @@ from storelens.llm.textarrays import BYTE_VALUES, SpanHash, TextBlock, blocks, m
 LENGTH = 400        # bytes
 SEED = 128          # bytes; shorter common phrases make no group
 SHALLOW = 32        # bytes sorted by multikey quicksort
+BLOCK_BYTES = 1 << 18  # text whose anchors are found at once, so that its arrays fit the processor's cache
 GROUP_LIMIT = 4_000  # different surroundings of a seed sorted in one task (3 MB)
 
 
@@ -143,26 +145,32 @@ def _places(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return rank, np.array([0, *(common_prefix(texts[a], texts[b]) for a, b in zip(order, order[1:]))])
 
 
-def repeated_around(before: list[bytes], after: list[bytes], length: int, seed: int) -> list[list[tuple[int, int]]]:
-    """For each anchor, the ranges of bytes relative to it that lie in strings
-    which also occur around another of these anchors. ``before`` is read backwards."""
+def repeated_around(before: list[bytes], after: list[bytes], length: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each anchor, the range of bytes relative to it that is covered by strings
+    which also occur around another of these anchors; an empty range if none does.
+
+    All strings hold the anchor's seed, so they overlap and cover one range.
+    ``before`` is read backwards.
+    """
     (left, left_common), (right, right_common) = _places(before), _places(after)
     # a string starting o bytes before the anchor needs o common bytes there and length - o after it
     bounds = np.unique(np.concatenate([[0, length - seed + 1], left_common + 1, length - right_common]))
     bounds = bounds[(bounds >= 0) & (bounds <= length - seed + 1)]
-    lengths = np.array([[len(x) for x in before], [len(x) for x in after]])
-    out: list[list[tuple[int, int]]] = [[] for _ in before]
-    for low, high in zip(bounds, bounds[1:]):  # the groups are the same for o in [low, high)
-        group = np.cumsum(left_common < low)[left] * (len(before) + 1) + np.cumsum(right_common < length - low)[right]
-        fits = (lengths[0] >= low) & (lengths[1] >= length - low)
-        _, inverse, count = np.unique(np.where(fits, group, -1 - np.arange(len(group))), return_inverse=True, return_counts=True)
-        for i in np.flatnonzero(count[inverse] > 1):
-            out[i].append((1 - int(high), length - int(low)))
-    return out
+    n, low = len(before), bounds[:-1, None]  # the groups are the same for o in [low, next bound)
+    group = np.cumsum(left_common < low, axis=1)[:, left] * (n + 1) + np.cumsum(right_common < length - low, axis=1)[:, right]
+    fits = (np.array([len(x) for x in before]) >= low) & (np.array([len(x) for x in after]) >= length - low)
+    group = np.where(fits, group, -1 - np.arange(n))
+    order = np.argsort(group, axis=1)
+    group = np.take_along_axis(group, order, axis=1)
+    equal = np.zeros((len(low), n + 1), bool)
+    equal[:, 1:-1] = group[:, 1:] == group[:, :-1]
+    found = np.empty((len(low), n), bool)
+    np.put_along_axis(found, order, equal[:, 1:] | equal[:, :-1], axis=1)
+    some, first, last = found.any(axis=0), found.argmax(axis=0), len(low) - found[::-1].argmax(axis=0)
+    return np.where(some, 1 - bounds[last], 0), np.where(some, length - bounds[first], 0)
 
 
 _ANCHOR = "text_key long, place int, seed long, around long"
-_SPANS = "array<struct<low:int,high:int>>"
 
 
 def remove_repeated(documents: DataFrame, length: int = LENGTH, seed: int = SEED) -> DataFrame:
@@ -177,7 +185,7 @@ def remove_repeated(documents: DataFrame, length: int = LENGTH, seed: int = SEED
     documents = documents.drop("n_bytes", "n_removed", "n_spans", "kept", "text_key").withColumn("text_key", F.xxhash64("text"))
 
     def mark(batches):
-        for batch, block in blocks(batches):
+        for batch, block in blocks(batches, limit=BLOCK_BYTES):
             document, place, value, around = anchors(block, length, seed)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("text_key").take(pa.array(document)), pa.array(place, pa.int32()),
@@ -185,34 +193,32 @@ def remove_repeated(documents: DataFrame, length: int = LENGTH, seed: int = SEED
 
     marked = settled(documents.select("text_key", "text").where(F.octet_length("text") >= length).mapInArrow(mark, _ANCHOR))
     found = settled(marked.groupBy("seed", "around").agg(
-        F.count("*").alias("n"), F.min("text_key").alias("text_key")))
+        F.count("*").alias("n"), F.min(F.struct("text_key", "place")).alias("example")))
     shared = settled(found.groupBy("seed").agg(F.count("*").alias("kinds")).where("kinds > 1"))
-    wanted = found.join(shared, "seed").select("seed", "around", "text_key", "n", "kinds")
-    per_text = settled(wanted.groupBy("text_key").agg(F.collect_list(F.struct("seed", "around", "n", "kinds")).alias("wanted")))
+    wanted = found.join(shared, "seed").select("example.*", "seed", "around", "kinds")
+    per_text = settled(wanted.groupBy("text_key").agg(F.collect_list(F.struct("place", "seed", "around", "kinds")).alias("wanted")))
     one_each = documents.select("text_key", "text").join(per_text, "text_key")
 
     def cut(batches):
         for batch, block in blocks(batches):
-            document, place, value, around = anchors(block, length, seed)
-            rows = [{(w["seed"], w["around"]): (w["n"], w["kinds"]) for w in x} for x in batch.column("wanted").to_pylist()]
             data, out = block.bytes.tobytes(), []
-            for d, p, v, a in zip(document.tolist(), place.tolist(), value.view(np.int64).tolist(), around.view(np.int64).tolist()):
-                if (v, a) in rows[d]:
-                    n, kinds = rows[d].pop((v, a))
-                    at = int(block.offsets[d]) + p
-                    out.append((v, a, n, kinds, data[max(int(block.offsets[d]), at - length + seed):at][::-1],
-                                data[at:min(int(block.offsets[d + 1]), at + length)]))
-            columns = list(zip(*out)) or [()] * 6
+            for wanted, start, stop in zip(batch.column("wanted").to_pylist(), block.offsets.tolist(), block.offsets[1:].tolist()):
+                for w in wanted:
+                    at = start + w["place"]
+                    out.append((w["seed"], w["around"], w["kinds"], data[max(start, at - length + seed):at][::-1],
+                                data[at:min(stop, at + length)]))
+            columns = list(zip(*out)) or [()] * 5
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, _CUT.types)], names=_CUT.names)
 
     # copies of a text give the same examples
-    examples = settled(one_each.mapInArrow(cut, "seed long, around long, n long, kinds long, before binary, after binary")
+    examples = settled(one_each.mapInArrow(cut, "seed long, around long, kinds long, before binary, after binary")
                        .dropDuplicates(["seed", "around"]))
 
     def compare(table: pa.Table) -> pa.Table:
-        spans = repeated_around(table["before"].to_pylist(), table["after"].to_pylist(), length, seed)
-        return pa.table({"seed": table["seed"], "around": table["around"],
-                         "spans": pa.array([[{"low": a, "high": b} for a, b in x] for x in spans], _SPAN_TYPE)})
+        low, high = repeated_around(table["before"].to_pylist(), table["after"].to_pylist(), length, seed)
+        some = pa.table({"seed": table["seed"], "around": table["around"],
+                         "low": pa.array(low, pa.int32()), "high": pa.array(high, pa.int32())})
+        return some.filter(pa.array(low < high))
 
     def strings(batches):
         for batch in batches:
@@ -224,34 +230,37 @@ def remove_repeated(documents: DataFrame, length: int = LENGTH, seed: int = SEED
                     [pa.array(np.full(len(start), s)), pa.array(np.full(len(start), a)), pa.array((start - len(before)).astype(np.int32)),
                      pa.array(hashes.view(np.int64))], names=["seed", "around", "low", "string"])
 
-    once = F.col("n") == 1
-    compared = examples.where(F.col("kinds") <= GROUP_LIMIT).groupBy("seed").applyInArrow(compare, f"seed long, around long, spans {_SPANS}")
+    once, span = F.col("n") == 1, "seed long, around long, low int, high int"
+    compared = examples.where(F.col("kinds") <= GROUP_LIMIT).groupBy("seed").applyInArrow(compare, span)
     counted = examples.where(F.col("kinds") > GROUP_LIMIT).mapInArrow(strings, "seed long, around long, low int, string long")
     same = ["seed", "low", "string"]  # around another anchor the same place would count as a second one
     twice = settled(counted.groupBy(same).agg(F.count("*").alias("times")).where("times > 1").select(same))
-    counted = counted.join(twice, same).groupBy("seed", "around").agg(F.collect_list(
-        F.struct("low", (F.col("low") + length).alias("high"))).alias("spans"))
-    whole = F.array(F.struct(F.lit(seed - length).alias("low"), F.lit(length).alias("high"))).cast(_SPANS)
-    repeated = settled(found.where(~once).select("seed", "around", whole.alias("spans")).unionByName(
-        compared.unionByName(counted.withColumn("spans", F.col("spans").cast(_SPANS)))
-        .where(F.size("spans") > 0).join(found.where(once).select("seed", "around"), ["seed", "around"], "leftsemi")))
-    spans = settled(marked.join(repeated, ["seed", "around"]).select("text_key", "place", "spans").distinct()
-                    .groupBy("text_key").agg(F.collect_list(F.struct("place", "spans")).alias("found")))
+    counted = counted.join(twice, same).groupBy("seed", "around").agg(
+        F.min("low").alias("low"), (F.max("low") + length).alias("high"))
+    whole = found.where(~once).select("seed", "around", F.lit(seed - length).alias("low"), F.lit(length).alias("high"))
+    repeated = settled(whole.unionByName(compared.unionByName(counted).join(
+        found.where(once).select("seed", "around"), ["seed", "around"], "leftsemi")))
+    spans = settled(marked.join(repeated, ["seed", "around"])
+                    .select("text_key", (F.col("place") + F.col("low")).alias("low"), (F.col("place") + F.col("high")).alias("high"))
+                    .distinct().groupBy("text_key").agg(F.collect_list(F.struct("low", "high")).alias("found")))
 
     def remove(batches):
         for batch, block in blocks(batches):
-            rows = []
-            for i, around in enumerate(batch.column("found").to_pylist()):
-                data = block.bytes[block.offsets[i]:block.offsets[i + 1]]
-                edge = np.zeros(len(data) + 1, np.int64)
-                for x in around or ():
-                    for span in x["spans"]:
-                        low, high = max(0, x["place"] + span["low"]), min(len(data), x["place"] + span["high"])
-                        if high - low >= length:
-                            edge[low] += 1
-                            edge[high] -= 1
-                gone = np.cumsum(edge)[:-1] > 0
-                rows.append((len(data), int(gone.sum()), int((gone & ~np.append(False, gone[:-1])).sum()) if len(data) else 0, data[~gone].tobytes()))
+            found = batch.column("found")
+            document = np.repeat(np.arange(len(block)), pc.fill_null(pc.list_value_length(found), 0).to_numpy(zero_copy_only=False))
+            start, stop = block.offsets[document], block.offsets[document + 1]
+            low, high = (side.to_numpy(zero_copy_only=False) for side in found.flatten().flatten())
+            low, high = np.maximum(start + low, start), np.minimum(start + high, stop)
+            held, n = high - low >= length, len(block.bytes) + 1
+            gone = np.cumsum(np.bincount(low[held], minlength=n) - np.bincount(high[held], minlength=n))[:-1] > 0
+            hit, rows = set(document.tolist()), []
+            for i, (start, stop) in enumerate(zip(block.offsets.tolist(), block.offsets[1:].tolist())):
+                data = block.bytes[start:stop]
+                if i not in hit:
+                    rows.append((len(data), 0, 0, data.tobytes()))
+                    continue
+                out = gone[start:stop]
+                rows.append((len(data), int(out.sum()), int(out[0]) + int((out[1:] & ~out[:-1]).sum()), data[~out].tobytes()))
             names = [n for n in batch.schema.names if n not in ("found", "text_key")]
             yield pa.RecordBatch.from_arrays(
                 [*(batch.column(n) for n in names), *(pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(),) * 3 + (pa.binary(),)))],
@@ -264,9 +273,8 @@ def remove_repeated(documents: DataFrame, length: int = LENGTH, seed: int = SEED
     return joined.mapInArrow(remove, schema)
 
 
-_CUT = pa.schema([("seed", pa.int64()), ("around", pa.int64()), ("n", pa.int64()), ("kinds", pa.int64()),
+_CUT = pa.schema([("seed", pa.int64()), ("around", pa.int64()), ("kinds", pa.int64()),
                   ("before", pa.binary()), ("after", pa.binary())])
-_SPAN_TYPE = pa.list_(pa.struct([("low", pa.int32()), ("high", pa.int32())]))
 
 
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
