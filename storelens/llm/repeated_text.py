@@ -17,8 +17,6 @@ strings of ``length`` bytes contain the same locally smallest hash of
 
 from __future__ import annotations
 
-import hashlib
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
