@@ -39,7 +39,7 @@ _MEN, _WOMEN = r"Mr|Herr|Sr|Monsieur|Г-н", r"Mrs|Ms|Frau|Sra|Madame|Mme|Г-ж
 ENTITY = re.compile(
     r"(?P<email>[\w.+-]+@[\w-]+(?:\.[\w-]+)+)"
     r"|(?P<ip>(?<![\w.])(?:\d{1,3}\.){3}\d{1,3}(?![\w]|\.\d))"
-    r"|(?P<secret>(?<!\w)(?=[0-9a-f]*\d)[0-9a-f]{32,}(?!\w))"
+    r"|(?P<secret>(?<!\w)(?=[0-9a-fA-F]*\d)[0-9a-fA-F]{32,}(?!\w))"
     r"|(?P<number>(?<![\w.])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?)?\d(?:[ .-]?\d){6,18}(?![\w]))"
     rf"|(?:\b(?:(?P<title_m>{_MEN})|(?P<title_f>{_WOMEN}))\b\.? )(?P<name>[^\W\d_]+(?:[ -](?=[^\W\d_a-zа-я])[^\W\d_]+)?)")
 _MAYBE = r"[0-9@]|\b(Mr|Herr|Sr|Monsieur|Г-н|Mrs|Ms|Frau|Sra|Madame|Mme|Г-жа)\b"
@@ -88,7 +88,8 @@ def surrogate(kind: str, value: str, key: str, draw: int = 0) -> str:
     if kind == "ip":
         return ".".join(str(1 + pick(254)) for _ in range(4))
     if kind == "secret":
-        return "".join("0123456789abcdef"[pick(16)] for _ in value)
+        new = "".join("0123456789abcdef"[pick(16)] for _ in value)
+        return new.upper() if value.isupper() else "".join(n.upper() if c.isupper() else n for n, c in zip(new, value))
     if kind == "number":
         country = re.match(r"\+\d{1,3}(?=[ .-])", value)
         head = country[0] if country else ""

@@ -212,6 +212,15 @@ def test_surrogates_keep_kind_format_and_identity(spark):
     assert table.count() == table.select("surrogate").distinct().count() == 900
 
 
+def test_secrets_keep_their_case(spark):
+    # token made up for this test
+    token = "9233A8EC" * 5
+    rows = spark.createDataFrame([(1, f'TOKEN = "{token}"'), (2, f'token = "{token.lower()}"')], DOC)
+    upper, lower = (r.text.split('"')[1] for r in surrogates.replace_personal_data(rows, "key").orderBy("doc_id").collect())
+    assert upper != token and len(upper) == 40 and upper.isupper()
+    assert lower != token.lower() and len(lower) == 40 and lower.islower()
+
+
 def test_longest_url_rule_wins(spark):
     rules = spark.createDataFrame([("net", "/", "block"), ("example.net", "/en/", "allow"), ("a.org", "", "block")],
                                   "host string, path string, verdict string")
