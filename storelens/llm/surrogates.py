@@ -42,7 +42,7 @@ ENTITY = re.compile(
     r"|(?P<secret>(?<!\w)(?=[0-9a-fA-F]*\d)[0-9a-fA-F]{32,}(?!\w))"
     r"|(?P<number>(?<![\w.])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?)?\d(?:[ .-]?\d){6,18}(?![\w]))"
     rf"|(?:\b(?:(?P<title_m>{_MEN})|(?P<title_f>{_WOMEN}))\b\.? )(?P<name>[^\W\d_]+(?:[ -](?=[^\W\d_a-zа-я])[^\W\d_]+)?)")
-_MAYBE = r"[0-9@]|\b(Mr|Herr|Sr|Monsieur|Г-н|Mrs|Ms|Frau|Sra|Madame|Mme|Г-жа)\b"
+_MAYBE = rf"[0-9@]|{_MEN}|{_WOMEN}"  # no \b: Arrow knows only ASCII words
 
 
 def find(text: str):

@@ -221,6 +221,12 @@ def test_secrets_keep_their_case(spark):
     assert lower != token.lower() and len(lower) == 40 and lower.islower()
 
 
+def test_cyrillic_names_need_no_digit_in_the_text(spark):
+    # name made up for this test
+    row = surrogates.replace_personal_data(spark.createDataFrame([(1, "Вчера Г-н Иванов пришёл")], DOC), "key").first()
+    assert row.n_replaced == 1 and "Иванов" not in row.text
+
+
 def test_longest_url_rule_wins(spark):
     rules = spark.createDataFrame([("net", "/", "block"), ("example.net", "/en/", "allow"), ("a.org", "", "block")],
                                   "host string, path string, verdict string")
