@@ -13,6 +13,7 @@ from __future__ import annotations
 import hashlib
 import hmac
 import re
+from itertools import count as count_up
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -23,7 +24,6 @@ from storelens.llm.corpus import read_corpus, settled
 
 KEY_CONF = "spark.storelens.surrogate.key"
 BROADCAST_ROWS = 100_000  # texts with entities whose replacements may be sent to every task
-DRAWS = 50
 
 # Given names by title, and family names, per script.
 NAMES = {
@@ -80,11 +80,16 @@ def _luhn(digits: str) -> int:
 
 
 def surrogate(kind: str, value: str, key: str, draw: int = 0) -> str:
-    """Another entity of the same kind and format; later draws give others."""
+    """Another entity of the same kind and format; later draws give others.
+
+    From the fourth draw on, each has more to choose from than the one before,
+    so that any number of entities find surrogates: longer names, hosts and numbers.
+    """
     pick = _Draw(key, kind, value, draw)
+    longer = max(0, draw - 2)
     if kind == "email":
         local = value.partition("@")[0]
-        return f"{pick.like(local)}@mail{pick(10_000)}.example.{('com', 'net', 'org')[pick(3)]}"
+        return f"{pick.like(local)}@mail{pick(10_000 * 10 ** longer)}.example.{('com', 'net', 'org')[pick(3)]}"
     if kind == "ip":
         return ".".join(str(1 + pick(254)) for _ in range(4))
     if kind == "secret":
@@ -93,7 +98,7 @@ def surrogate(kind: str, value: str, key: str, draw: int = 0) -> str:
     if kind == "number":
         country = re.match(r"\+\d{1,3}(?=[ .-])", value)
         head = country[0] if country else ""
-        out = head + pick.like(value[len(head):])
+        out = head + pick.like(value[len(head):] + "0" * (longer // 8))  # most find one of their own length
         digits = re.sub(r"\D", "", value)
         if not country and len(digits) >= 13 and _luhn(digits) == 0:  # card numbers keep a valid check digit
             own = re.sub(r"\D", "", out)
@@ -104,9 +109,7 @@ def surrogate(kind: str, value: str, key: str, draw: int = 0) -> str:
     parts = re.split(r"([ -])", value)
     new = [family[pick(len(family))]] if len(parts) == 1 else \
         [given[pick(len(given))], parts[1], family[pick(len(family))]]
-    if draw >= 5:  # short lists run out: double names are as many as needed
-        new += ["-", *(family[pick(len(family))] for _ in range(1 + draw // 20))]
-    return "".join(new)
+    return "".join(new) + "".join("-" + family[pick(len(family))] for _ in range(longer))
 
 
 def _entities(documents: DataFrame) -> DataFrame:
@@ -137,7 +140,7 @@ def surrogate_table(entities: DataFrame, key: str) -> DataFrame:
     twice and none that is itself an entity of the corpus."""
     entities = settled(entities.select("kind", "value").distinct())
     done, rest = None, entities
-    for draw in range(DRAWS):
+    for draw in count_up():
         new = _drawn(rest, key, draw)
         new = new.join(entities.select(F.col("value").alias("surrogate")).distinct(), "surrogate", "leftanti")
         if done is not None:
@@ -148,7 +151,6 @@ def surrogate_table(entities: DataFrame, key: str) -> DataFrame:
         rest = settled(entities.join(done, ["kind", "value"], "leftanti"))
         if rest.isEmpty():
             return done
-    raise RuntimeError(f"some entities still collide after {DRAWS} draws")
 
 
 def replace_personal_data(documents: DataFrame, key: str) -> DataFrame:

@@ -227,6 +227,13 @@ def test_cyrillic_names_need_no_digit_in_the_text(spark):
     assert row.n_replaced == 1 and "Иванов" not in row.text
 
 
+def test_surrogates_never_run_out(spark, monkeypatch):
+    monkeypatch.setitem(surrogates.NAMES["cyrillic"], "family", ["Коваль", "Ткач"])
+    names = spark.createDataFrame([("name_m", "Иванов" + "а" * i) for i in range(100)], "kind string, value string")
+    table = surrogates.surrogate_table(names, "key")
+    assert table.count() == table.select("surrogate").distinct().count() == 100
+
+
 def test_longest_url_rule_wins(spark):
     rules = spark.createDataFrame([("net", "/", "block"), ("example.net", "/en/", "allow"), ("a.org", "", "block")],
                                   "host string, path string, verdict string")
