@@ -35,13 +35,24 @@ NAMES = {
                  "family": "Беленко Гнатюк Дорош Коваль Лысенко Мельник Остапчук Савченко Ткач Шевчук".split()},
 }
 _MEN, _WOMEN = r"Mr|Herr|Sr|Monsieur|Г-н", r"Mrs|Ms|Frau|Sra|Madame|Mme|Г-жа"
+_DEGREES = r"(?:(?:Prof|Professor|Dr|Doktor|Dipl|Ing|med|phil|jur|rer|nat)\b\.?[ \xa0-])*"
+
+# A name is made of initials and capitalised words (O'Brien, d'Arc), with particles before them.
+_LETTER = r"[^\W\d_]"
+_CAPITAL = "[" + "".join(c for c in map(chr, range(0x2000)) if c.isupper()) + "]"
+_PART = (rf"(?<!{_LETTER})(?:{_CAPITAL}\.|(?!(?:I|{_MEN}|{_WOMEN})\b)"
+         rf"(?:{_CAPITAL}['’]{_LETTER}{{2,}}|(?:{_LETTER}{{1,2}}['’])?{_CAPITAL}{_LETTER}*)(?:['’]{_CAPITAL}{_LETTER}*)*)")
+_PARTICLES = (r"(?:(?:van|von|vom|zu|zum|zur|der|den|dem|de|del|della|dei|di|da|do|dos|das|du|des|la|las|le|les|los|el|al"
+              r"|bin|bint|ibn|ben|ter|ten|te|af|av|y|фон|ван|де)[ \xa0])*")
+_NAME = rf"{_PARTICLES}{_PART}(?:(?:[ \xa0-]|(?<=\.)){_PARTICLES}{_PART})*"
+PART, NAME = re.compile(_PART), re.compile(rf"(?<!\w){_NAME}")
 
 ENTITY = re.compile(
     r"(?P<email>[\w.+-]+@[\w-]+(?:\.[\w-]+)+)"
     r"|(?P<ip>(?<![\w.])(?:\d{1,3}\.){3}\d{1,3}(?![\w]|\.\d))"
     r"|(?P<secret>(?<!\w)(?=[0-9a-fA-F]*\d)[0-9a-fA-F]{32,}(?!\w))"
     r"|(?P<number>(?<![\w.])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?)?\d(?:[ .-]?\d){6,18}(?![\w]))"
-    rf"|(?:\b(?:(?P<title_m>{_MEN})|(?P<title_f>{_WOMEN}))\b\.? )(?P<name>[^\W\d_]+(?:[ -](?=[^\W\d_a-zа-я])[^\W\d_]+)?)")
+    rf"|(?:\b(?:(?P<title_m>{_MEN})|(?P<title_f>{_WOMEN}))\b\.?[ \xa0]){_DEGREES}(?P<name>{_NAME})")
 _MAYBE = rf"[0-9@]|{_MEN}|{_WOMEN}"  # no \b: Arrow knows only ASCII words
 
 
@@ -50,12 +61,118 @@ def find(text: str):
     for m in ENTITY.finditer(text):
         kind = m.lastgroup
         if kind == "name":
-            if not m["name"][0].isupper():
-                continue
             kind = "name_m" if m["title_m"] else "name_f"
         yield m.start(m.lastgroup), m.end(m.lastgroup), kind, m[m.lastgroup]
 
 
+def _matching(parts: list[str], person: list[str]) -> list[int] | None:
+    """Where the parts of a short form stand in the person's name; an initial fits a part that begins with it."""
+    at, places = 0, []
+    for part in parts:
+        while at < len(person) and part != person[at] and not (part[1:] == "." and person[at][0] == part[0]):
+            at += 1
+        if at == len(person):
+            return None
+        places.append(at)
+        at += 1
+    return places
+
+
+class _People:
+    """The persons that a text names with a title, each under the fullest form."""
+
+    def __init__(self, names: list[tuple[str, str]]):
+        self.parts: dict[tuple[str, str], list[str]] = {}
+        self._having: dict[tuple[str, str], list] = {}  # by kind (or any) and word
+        self._recent: dict[tuple[str, str], tuple[str, str]] = {}
+        split = {name: PART.findall(name[1]) for name in dict.fromkeys(names)}
+        for name in sorted(split, key=lambda n: (-len(split[n]), -len(n[1]))):
+            if self.who(split[name], name[0]) is None:
+                self.parts[name] = split[name]
+                for word in dict.fromkeys(split[name]):
+                    for kind in (name[0], ""):
+                        self._having.setdefault((kind, word), []).append(name)
+
+    def who(self, parts: list[str], kind: str = "") -> tuple[tuple[str, str], list[int]] | None:
+        """The person last mentioned whom the parts fit, or else the first, and the places of the parts."""
+        keys = [(kind, p) for p in parts if p[1:] != "."] or [(kind, p) for p in parts]
+        recent = [self._recent[k] for k in keys if k in self._recent]
+        for name in [*recent, *min((self._having.get(k, []) for k in keys), key=len)]:
+            places = _matching(parts, self.parts[name])
+            if places is not None:
+                return name, places
+        return None
+
+    def mentioned(self, name: tuple[str, str]) -> None:
+        for word in self.parts[name]:
+            self._recent[name[0], word] = self._recent["", word] = name
+
+    def untitled(self, text: str, start: int, end: int):
+        """Start, end and parts of what may be short forms without a title."""
+        for m in NAME.finditer(text, start, end):
+            run = []
+            for part in PART.finditer(text, m.start(), m.end()):
+                word, stop = part[0], part.end()
+                if ("", word) not in self._having and word[-1] == "s" and ("", word[:-1]) in self._having:
+                    word, stop = word[:-1], stop - 1  # genitive
+                if word[1:] == "." or ("", word) in self._having:
+                    run.append((part.start(), stop, word))
+                else:
+                    yield run
+                    run = []
+            yield run
+
+
+def mentions(text: str):
+    """Start, end, kind, value and places of all that is to be replaced, in order.
+
+    ``places`` is None where the whole surrogate of the value goes. A short
+    form of a titled name, such as the family name alone, has the name as its
+    value, and the place of the name's part that stands there. Short forms
+    count with and without a title, before and after the full name.
+    """
+    found = list(find(text))
+    people = _People([e[2:] for e in found if e[2].startswith("name")])
+    last = 0
+    for start, end, kind, value in [*found, (len(text), len(text), "", "")]:
+        for run in people.untitled(text, last, start) if people.parts else ():
+            if all(word[1:] == "." for *_, word in run):
+                continue
+            whole = people.who([word for *_, word in run])
+            for i, (a, b, word) in enumerate(run):
+                one = (whole[0], whole[1][i:i + 1]) if whole else None if word[1:] == "." else people.who([word])
+                if one:
+                    people.mentioned(one[0])
+                    yield a, b, *one[0], one[1][0]
+        last = end
+        if kind.startswith("name"):
+            if (kind, value) in people.parts:
+                people.mentioned((kind, value))
+                yield start, end, kind, value, None
+            else:
+                parts = list(PART.finditer(text, start, end))
+                name, places = people.who([p[0] for p in parts], kind)
+                people.mentioned(name)
+                for part, place in zip(parts, places):
+                    yield part.start(), part.end(), *name, place
+        elif kind:
+            yield start, end, kind, value, None
+
+
+def part_of(new: str, value: str, place: int, initial: bool) -> str:
+    """The part of the surrogate ``new`` that stands for the part of ``value`` at ``place``."""
+    parts, spans = PART.findall(value), [m.span() for m in PART.finditer(new)]
+    family, more = _family(parts), len(spans) - len(parts)  # the family name may have grown
+    start = spans[place + (more if place > family else 0)][0]
+    end = spans[place + (more if place >= family else 0)][1]
+    return new[start] + "." if initial else new[start:end]
+
+
+def _family(parts: list[str]) -> int:
+    """The place of the family name: the last part that is no initial."""
+    return max((i for i, p in enumerate(parts) if p[1:] != "."), default=len(parts) - 1)
+
+
 class _Draw:
     """Numbers from a keyed hash of the entity."""
 
@@ -106,10 +223,13 @@ def surrogate(kind: str, value: str, key: str, draw: int = 0) -> str:
         return out
     names = NAMES["cyrillic" if re.search("[а-яА-Я]", value) else "latin"]
     given, family = names[kind[-1]], names["family"]
-    parts = re.split(r"([ -])", value)
-    new = [family[pick(len(family))]] if len(parts) == 1 else \
-        [given[pick(len(given))], parts[1], family[pick(len(family))]]
-    return "".join(new) + "".join("-" + family[pick(len(family))] for _ in range(longer))
+    parts = PART.findall(value)
+    at = _family(parts)
+    new = [given[pick(len(given))][0] + "." if p[1:] == "." else (family if i == at else given)[pick(len(family if i == at else given))]
+           for i, p in enumerate(parts)]
+    new[at] += "".join("-" + family[pick(len(family))] for _ in range(longer))
+    new = iter(new)
+    return PART.sub(lambda _: next(new), value)
 
 
 def _entities(documents: DataFrame) -> DataFrame:
@@ -118,7 +238,7 @@ def _entities(documents: DataFrame) -> DataFrame:
         for batch in batches:
             maybe = batch.filter(pc.fill_null(pc.match_substring_regex(batch.column("text"), _MAYBE), False))
             rows = [(k, *e) for k, t in zip(maybe.column("text_key").to_pylist(), maybe.column("text").to_pylist())
-                    for e in {(kind, value) for _, _, kind, value in find(t)}]
+                    for e in {(kind, value) for _, _, kind, value, _ in mentions(t)}]
             keys, kinds, values = zip(*rows) if rows else ((), (), ())
             yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(kinds, pa.string()), pa.array(values, pa.string())],
                                              names=["text_key", "kind", "value"])
@@ -158,6 +278,8 @@ def replace_personal_data(documents: DataFrame, key: str) -> DataFrame:
 
     E-mail and IP addresses, phone, card and account numbers, hexadecimal
     secrets and titled names are replaced; everything else stays as it is.
+    Short forms of a titled name in the same text get the matching part of its
+    surrogate, each part counting as one replacement.
     The same ``key`` gives the same surrogates for the same corpus. Null texts
     stay null with 0 replacements. An existing ``n_replaced`` is replaced.
     """
@@ -178,8 +300,11 @@ def replace_personal_data(documents: DataFrame, key: str) -> DataFrame:
                 texts = texts.to_pylist()
                 for i in hit:
                     new, parts, last = dict(maps[i].as_py()), [], 0
-                    for start, end, kind, value in find(texts[i]):
-                        parts += [texts[i][last:start], new[f"{kind}:{value}"]]
+                    for start, end, kind, value, place in mentions(texts[i]):
+                        own = new[f"{kind}:{value}"]
+                        if place is not None:
+                            own = part_of(own, value, place, texts[i][start + 1:end] == ".")
+                        parts += [texts[i][last:start], own]
                         last, count[i] = end, count[i] + 1
                     texts[i] = "".join(parts) + texts[i][last:]
                 texts = pa.array(texts, batch.schema.field(at).type)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 import zlib
 
 import numpy as np
@@ -234,6 +235,24 @@ def test_surrogates_never_run_out(spark, monkeypatch):
     assert table.count() == table.select("surrogate").distinct().count() == 100
 
 
+def test_whole_names_and_their_short_forms(spark):
+    # names made up for this test
+    texts = ["Mrs Anna Maria Keller came. Keller said that Mrs Keller and Anna left Kellers Haus.",
+             "Frau Dr. Anna-Maria Schmidt und Herr von Linden", "Mr J. Smith, Mr John Smith's son; J. Smith",
+             "Mr Sean O'Brien met Sr Juan de la Cruz", "Mr Tom Hill and Mrs Eva Hill. Tom Hill saw Eva Hill."]
+    rows = surrogates.replace_personal_data(spark.createDataFrame(list(enumerate(texts)), DOC), "key").orderBy("doc_id").collect()
+    new = [r.text for r in rows]
+    for name in "Anna Maria Keller Schmidt Linden John Smith Sean Brien Juan Cruz Tom Eva Hill".split():
+        own = [n for n, t in zip(new, texts) if name in t]
+        assert own and not any(re.search(rf"\b{name}", n) for n in own), (name, own)
+    first, second, family = re.match(r"Mrs (\w+) (\w+) ([\w-]+) came", new[0]).groups()
+    assert new[0] == f"Mrs {first} {second} {family} came. {family} said that Mrs {family} and {first} left {family}s Haus."
+    given, family = re.search(r"Mr (\w+) ([\w-]+)'s son", new[2]).groups()
+    assert new[2] == f"Mr {given[0]}. {family}, Mr {given} {family}'s son; {given[0]}. {family}"
+    him, her = re.match(r"Mr (\w+ [\w-]+) and Mrs (\w+ [\w-]+)\.", new[4]).groups()
+    assert new[4].endswith(f"{him} saw {her}.")
+
+
 def test_longest_url_rule_wins(spark):
     rules = spark.createDataFrame([("net", "/", "block"), ("example.net", "/en/", "allow"), ("a.org", "", "block")],
                                   "host string, path string, verdict string")
