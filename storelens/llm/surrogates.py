@@ -47,22 +47,65 @@ _PARTICLES = (r"(?:(?:van|von|vom|zu|zum|zur|der|den|dem|de|del|della|dei|di|da|
 _NAME = rf"{_PARTICLES}{_PART}(?:(?:[ \xa0-]|(?<=\.)){_PARTICLES}{_PART})*"
 PART, NAME = re.compile(_PART), re.compile(rf"(?<!\w){_NAME}")
 
+# Phone, card and account numbers by their known forms. Dates, year ranges and amounts have none of them.
+_IP = r"(?:\d{1,3}\.){3}\d{1,3}(?!\w|\.\d)"
+_DATE = r"(?:\d{4}[ ./-]\d{1,2}[ ./-]\d{1,2}|\d{1,2}[ ./-]\d{1,2}[ ./-]\d{4})(?!\d)"
+_YEAR = r"(?:1\d|20)\d\d"
+_OTHER = rf"(?:{_IP}|{_DATE}|{_YEAR}[ .-]{_YEAR}(?!\d)|\d{{1,3}}(?:[ .]000)+(?!\d))"
+_NEXT = rf"(?:[./-]?\d| (?!{_OTHER})\d)"  # one more digit
+_NUMBER = "|".join([
+    r"\+1[ .-]?(?:\(\d{3}\)|\d{3})[ .-]?\d{3}[ .-]?\d{4}(?!\w)",
+    rf"\+(?!{_OTHER})[1-9]\d{{0,2}}(?:[ .-]?\(\d{{1,5}}\)[ .-]?\d{_NEXT}{{3,11}}|{_NEXT}{{6,14}})",
+    rf"00[1-9]{_NEXT}{{8,14}}",
+    rf"(?:[18][ .-]?)?\(\d{{2,5}}\)[ .-]?(?!{_OTHER})\d{_NEXT}{{4,9}}",
+    rf"(?!{_DATE})0[1-9]{_NEXT}{{7,10}}",                              # trunk prefix
+    r"(?:[18][ .-])?\d{3}[ .-]\d{3}[ .-]\d{4}",
+    r"(?:[78][ .-])?(?:\d{3}[ .-])?\d{3}[ .-]\d\d[ .-]\d\d(?:[ .-]?\d\d)?",
+    r"\d\d[ .-]\d{3}[ .-]\d\d[ .-]\d\d",
+    r"\d\d(?:[ .-]\d\d){3,4}",
+    r"[2-9]\d\d[ .-](?:0\d|2[1-9]|[3-9]\d)\d\d(?<!00)",               # local, and no years
+    r"[2-9]\d\d[2-9]\d{6}(?<!000000)|(?:[78]9|1[3-9])\d{9}(?<!000000)",  # phones without blanks
+    rf"(?!{_YEAR}[ .-]{_YEAR})\d{{4}}(?:[ .-]\d{{4}}){{2,3}}(?:[ .-]\d{{1,4}}){{0,2}}",
+    r"3\d{3}[ .-]\d{6}[ .-]\d{4,5}",
+    r"\d{13,19}",
+])
+_LABEL = (r"\b(?i:tele(?:ph|f)one?|t[eé]l[eé](?:phone|fono)|phone|tel|fax|mobile?|m[oó]vil|cell|handy|rufnummer|account|acct|konto|kontonummer|kto"
+          r"|cuenta|compte|card|karte|kartennummer|tarjeta|carte|телефон|тел|сч[её]т|карта)\b"
+          r"[ .:#=]{1,3}(?:(?i:no|nr|number|nummer|is|ist|es|est|n°|№)[ .:#=]{1,3})?")
+
 ENTITY = re.compile(
     r"(?P<email>[\w.+-]+@[\w-]+(?:\.[\w-]+)+)"
     r"|(?P<ip>(?<![\w.])(?:\d{1,3}\.){3}\d{1,3}(?![\w]|\.\d))"
     r"|(?P<secret>(?<!\w)(?=[0-9a-fA-F]*\d)[0-9a-fA-F]{32,}(?!\w))"
-    r"|(?P<number>(?<![\w.])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?)?\d(?:[ .-]?\d){6,18}(?![\w]))"
+    rf"|(?<![\w.])(?<!\d[/-])(?P<number>(?:{_NUMBER})(?![\w]|[.-]\d))"
+    rf"|{_LABEL}(?P<labelled>(?!{_DATE}|{_YEAR}-{_YEAR}(?!\d)|\d{{1,3}}(?:[ .]000)+(?!\d))\d{_NEXT}{{6,18}}(?!\w))"
     rf"|(?:\b(?:(?P<title_m>{_MEN})|(?P<title_f>{_WOMEN}))\b\.?[ \xa0]){_DEGREES}(?P<name>{_NAME})")
+DIGITS = re.compile(r"(?<![\w.])\d(?:[ ./-]?\d){6,18}(?!\w)")
 _MAYBE = rf"[0-9@]|{_MEN}|{_WOMEN}"  # no \b: Arrow knows only ASCII words
 
 
 def find(text: str):
-    """Start, end, kind and text of each entity. Names need a title, which tells the gender."""
+    """Start, end, kind and text of each entity, in order.
+
+    Names need a title, which tells the gender. Numbers need a known form, or
+    once in the text a word before them that says what they are.
+    """
+    found, labelled = [], set()
     for m in ENTITY.finditer(text):
         kind = m.lastgroup
         if kind == "name":
             kind = "name_m" if m["title_m"] else "name_f"
-        yield m.start(m.lastgroup), m.end(m.lastgroup), kind, m[m.lastgroup]
+        elif kind == "labelled":
+            kind = "number"
+            labelled.add(m[m.lastgroup])
+        found.append((m.start(m.lastgroup), m.end(m.lastgroup), kind, m[m.lastgroup]))
+    if labelled:
+        last, again = 0, []
+        for start, end in [*(e[:2] for e in found), (len(text), len(text))]:
+            again += [(*m.span(), "number", m[0]) for m in DIGITS.finditer(text, last, start) if m[0] in labelled]
+            last = end
+        found = sorted(found + again)
+    return found
 
 
 def _matching(parts: list[str], person: list[str]) -> list[int] | None:
@@ -131,7 +174,7 @@ def mentions(text: str):
     value, and the place of the name's part that stands there. Short forms
     count with and without a title, before and after the full name.
     """
-    found = list(find(text))
+    found = find(text)
     people = _People([e[2:] for e in found if e[2].startswith("name")])
     last = 0
     for start, end, kind, value in [*found, (len(text), len(text), "", "")]:

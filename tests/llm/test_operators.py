@@ -253,6 +253,20 @@ def test_whole_names_and_their_short_forms(spark):
     assert new[4].endswith(f"{him} saw {her}.")
 
 
+def test_only_phone_card_and_account_numbers_change():
+    for text in ["on 2024-01-15 or 15.01.2024", "in 1939-1945", "about 10 000 000 people", "+10 000 000", "from 01.02.2024 12:30",
+                 "12.345.678 or 1 234 567", "1990 1991 1992 1993", "pages 500-1000", "built 476-1453", "20240115", "2024-01-15 08:30:00",
+                 "account 2024-01-15", "01/02/2024-03/02/2024", "3.14159265358979", "card 10 000 000"]:
+        assert surrogates.find(text) == [], text
+    # numbers made up for this test
+    for number in ["+1 (555) 010-2030", "+49 30 1234567", "+33 1 23 45 67 89", "0049 30 1234567", "(030) 1234567", "030 1234567", "01 23 45 67 89",
+                   "030/1234567", "555-010-2030", "555-0134", "5553102030", "8 912 345-67-89", "4111 1111 1111 1111", "4111111111111111",
+                   "3782 822463 10005", "3704 0044 0532 0130 00", "123-45-6789"]:
+        assert [e[2:] for e in surrogates.find(f"see {number}, 2024-01-15 and 10.1.2.3")] == [("number", number), ("ip", "10.1.2.3")], number
+    assert [e[3] for e in surrogates.find("Konto: 12345678, from 12345678 on 20240115")] == ["12345678"] * 2
+    assert [e[2] for e in surrogates.find("+1 (826) 555-4081 190.137.223.204")] == ["number", "ip"]
+
+
 def test_longest_url_rule_wins(spark):
     rules = spark.createDataFrame([("net", "/", "block"), ("example.net", "/en/", "allow"), ("a.org", "", "block")],
                                   "host string, path string, verdict string")
