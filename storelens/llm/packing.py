@@ -10,6 +10,7 @@ find one that they fill.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 
 import numpy as np
@@ -39,9 +40,10 @@ _CLASS[128:] = 3
 
 class Units(Words):
     """Stretches of text that the tokenizer treats on their own: it splits at
-    white space and between letters and other characters anyway."""
+    white space and between letters and other characters anyway. What
+    ``special`` matches, such as the name of a control token, is one unit."""
 
-    def __init__(self, block: TextBlock, data: np.ndarray):
+    def __init__(self, block: TextBlock, data: np.ndarray, special: re.Pattern[bytes]):
         kind = _CLASS[data]
         accented = np.flatnonzero(data[:-1] == 0xC3)  # Latin letters of two bytes, but for the signs × and ÷
         accented = accented[(data[accented + 1] != 0x97) & (data[accented + 1] != 0xB7)]
@@ -50,6 +52,11 @@ class Units(Words):
         cut = np.ones(len(data) + 1, bool)
         cut[1:-1] = (kind[1:] != kind[:-1]) & (kind[1:] < 3) & (kind[:-1] < 3)
         cut[1:-1] |= (kind[1:] == 0) | (kind[:-1] == 0)
+        for m in special.finditer(block.bytes):
+            start, end = m.span()
+            if np.searchsorted(block.offsets, start, "right") == np.searchsorted(block.offsets, end):  # within one document
+                cut[start + 1:end] = False
+                cut[[start, end]] = True
         cut[block.offsets] = True
         edges = np.flatnonzero(cut)
         solid = kind[edges[:-1]] > 0 if len(data) else np.zeros(0, bool)
@@ -69,7 +76,8 @@ class CachedTokenizer:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
+        names = [t.content.encode() for t in self._tokenizer.get_added_tokens_decoder().values()]
+        self._special = re.compile(b"|".join(map(re.escape, names)) or b"(?!)")
         self._clear()
 
     def _clear(self) -> None:
@@ -90,7 +98,7 @@ class CachedTokenizer:
     def __call__(self, block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
         """All ids, and where each document's begin."""
         data = LOWER[block.bytes]
-        units = Units(block, data)
+        units = Units(block, data, self._special)
         if not len(units.start):
             return np.zeros(0, np.uint32), np.zeros(len(block) + 1, np.int64)
         unit, hashes = pd.factorize(units.hashes())

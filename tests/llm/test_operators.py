@@ -159,6 +159,19 @@ def test_packed_tokens_round_trip(spark, documents):
     assert packing.place(sizes)[0].max() + 1 <= 1.02 * sizes.sum() / 2048 + 2
 
 
+def test_names_of_special_tokens_are_one_token():
+    import os
+
+    import pyarrow as pa
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    texts = ["a<|endoftext|>b", "A <|ENDOFTEXT|> b", "<<|startoftext|>>", "é<|endoftext|>'s", "<|endoftext|><|endoftext|>", "cut <|endof", "text|> here", None]
+    ids, bounds = packing.CachedTokenizer(path)(packing.TextBlock(pa.array(texts)))
+    plain = Tokenizer.from_file(path)
+    assert [ids[a:b].tolist() for a, b in zip(bounds, bounds[1:])] == [plain.encode(t or "", add_special_tokens=False).ids for t in texts]
+
+
 @pytest.mark.parametrize("block_bytes", [1 << 20, 300])  # the second needs several passes
 def test_benchmark_windows_match_brute_force(spark, documents, block_bytes):
     base = sentence(1, 200).split()
