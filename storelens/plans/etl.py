@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,12 +11,22 @@ from pyspark.sql import functions as F
 from storelens.operators import cleaning
 from storelens.plans.sources import Sources
 from storelens.session import output_path
-from storelens.sources.tables import write_parquet
+from storelens.sources.files import arrivals, load_table, read_csv, read_json_arrays
+from storelens.sources.tables import SCHEMAS, write_parquet
 
 DEFAULT_LOADED_AT = dt.datetime(2025, 1, 2, 3, 0, 0)
 LOAD_TABLES = ("dim_customers", "dim_products", "fact_orders")
 
 
+def load_source_files(spark: SparkSession, folder: str, source: str) -> DataFrame:
+    """Load the delivered files ``accounts`` and ``order_lines`` (CSV) and
+    ``catalog`` (JSON arrays) of a folder into the stored tables ``*_raw`` of
+    ``source``, and report per column what arrived."""
+    readers = {"accounts": read_csv, "order_lines": read_csv, "catalog": read_json_arrays}
+    return arrivals({name: load_table(read(spark, os.path.join(folder, name), SCHEMAS[name]), source, f"{name}_raw")[0]
+                     for name, read in readers.items()})
+
+
 def run_id_for(loaded_at: dt.datetime) -> str:
     return loaded_at.strftime("%Y%m%d_%H%M%S")
 

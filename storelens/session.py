@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
@@ -55,11 +56,25 @@ def output_path(spark: SparkSession, *parts: str) -> str:
     return os.path.join(output_root(spark), *parts)
 
 
+def _source_tag(source: str) -> str:
+    return hashlib.sha256(source.rstrip("/").encode()).hexdigest()[:16]
+
+
 def source_path(spark: SparkSession, source: str, *parts: str) -> str:
     """Folder for what is written from the tables under ``source``; every
     source folder has its own, so results of different sources never mix."""
-    tag = hashlib.sha256(source.rstrip("/").encode()).hexdigest()[:16]
-    return output_path(spark, "sources", tag, *parts)
+    return output_path(spark, "sources", _source_tag(source), *parts)
+
+
+def source_database(source: str, kind: str) -> str:
+    """Name of the catalog database for the ``kind`` of tables made from ``source``."""
+    return f"storelens_{kind}_{_source_tag(source)}"
+
+
+def run_path(spark: SparkSession, source: str, *parts: str) -> str:
+    """A new folder for one run's table. A later run writes elsewhere, so
+    what an earlier run returned stays readable."""
+    return source_path(spark, source, *parts, f"run_{uuid4().hex}")
 
 
 def checkpoint_root(spark: SparkSession) -> str:

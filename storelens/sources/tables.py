@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (BooleanType, DateType, DoubleType, IntegerType, LongType,
                                StringType, StructField, StructType, TimestampNTZType)
 
+from storelens.session import run_path
+
 
 def _schema(*fields: tuple[str, object]) -> StructType:
     return StructType([StructField(n, t, True) for n, t in fields])
@@ -76,6 +78,9 @@ SCHEMAS: dict[str, StructType] = {
         ("conversions", L), ("revenue", D), ("engagements", L), ("followers_gained", L),
         ("posts", I), ("organic_reach_pct", I), ("reported_at", TS),
     ),
+    "ad_clicks": _schema(
+        ("click_id", L), ("campaign_id", L), ("customer_id", L), ("clicked_at", TS), ("device", S),
+    ),
     "support_tickets": _schema(
         ("ticket_id", L), ("customer_id", L), ("opened_at", TS), ("resolved_at", TS),
         ("channel", S), ("topic", S), ("priority", S), ("escalated", B),
@@ -101,16 +106,6 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Headered CSV with a declared schema."""
-    return spark.read.schema(schema).option("header", True).csv(path)
-
-
-def write_csv(df: DataFrame, path: str) -> None:
-    """Replace a headered CSV output."""
-    df.write.mode("overwrite").option("header", True).csv(path)
-
-
 FILES_PER_PARTITION_CONF = "spark.storelens.filesPerPartition"
 
 
@@ -140,6 +135,13 @@ def write_parquet(df: DataFrame, path: str, partition_by: tuple[str, ...] = (),
     w.parquet(path)
 
 
+def stored(df: DataFrame, source: str, *parts: str) -> DataFrame:
+    """Write a table made from ``source`` to a folder of this run, and read it back."""
+    path = run_path(df.sparkSession, source, *parts)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def write_json_lines(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None:
     """Write JSON Lines, replacing only the partitions present in ``df``."""
     w = df.write.mode("overwrite")
@@ -152,23 +154,3 @@ def read_table_dated(spark: SparkSession, name: str, date_cols: tuple[str, ...]
     """Scan a catalog table and parse the named text columns as dates."""
     df = spark.table(name)
     return df.withColumns({c: F.to_date(F.col(c)) for c in date_cols}) if date_cols else df
-
-
-def write_json_records(df: DataFrame, path: str) -> None:
-    """Store a table as JSON records (one object per line)."""
-    df.write.mode("overwrite").json(path)
-
-
-def read_json_records(spark: SparkSession, path: str, schema: StructType,
-                      array_file: bool = False) -> DataFrame:
-    """Read JSON records with a declared schema; ``array_file`` reads files
-    holding one JSON array of objects each."""
-    return spark.read.schema(schema).option("multiLine", array_file).json(path)
-
-
-def load_table(df: DataFrame, name: str, path: str | None = None) -> None:
-    """Replace a catalog table in full (external at ``path`` when given)."""
-    w = df.write.mode("overwrite")
-    if path:
-        w = w.option("path", path)
-    w.saveAsTable(name)

@@ -6,6 +6,7 @@ from __future__ import annotations
 import datetime as dt
 import itertools
 import math
+import os
 
 import pytest
 from pyspark.sql import Window
@@ -243,3 +244,57 @@ def test_rank_helper_matches_sql_rank(spark):
         got = with_rank(df, "v", "k", "r", nulls_first=nulls_first).select("k", "r")
         ref = df.select("k", F.rank().over(Window.orderBy(order)).alias("r"))
         assert sorted(got.collect()) == sorted(ref.collect())
+
+
+def test_spread_join_deals_a_heavy_key_to_many_tasks(spark):
+    from storelens.operators.joins import spread_join
+
+    facts = spark.range(20_000).selectExpr("id", "if(id % 3 > 0, 1, id) as k", "cast(null as int) as none")
+    names = spark.createDataFrame([(1, "one"), (3, "three"), (5, "five"), (None, "none")], "k long, name string")
+    for how in ("inner", "left"):
+        got = spread_join(facts, names, "k", ["id"], how)
+        want = facts.join(names, "k", how)
+        assert sorted(map(repr, got.select(want.columns).collect())) == sorted(map(repr, want.collect()))
+    held = {c: spark.conf.get(c) for c in ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.enabled")}
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+        spark.conf.set("spark.sql.adaptive.enabled", "false")
+        joined = spread_join(facts, names, "k", ["id"])
+        largest = joined.where("k = 1").groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+    finally:
+        for c, v in held.items():
+            spark.conf.set(c, v)
+    assert largest < 13_334 / 2
+
+
+def test_steady_demand_is_forecast_as_it_was(spark):
+    from storelens.operators.products import restock_forecast
+
+    start = dt.date(2024, 1, 1)
+    rows = [(p, start + dt.timedelta(i), u) for i in range(140) for p, u in ((1, 3), (2, 1)) if p == 1 or i % 7 == 0]
+    rows += [(9, start + dt.timedelta(139), 50)]  # not in the catalog
+    demand = spark.createDataFrame(rows, "product_id long, day date, units long")
+    catalog = spark.createDataFrame([(1, 80), (1, 80), (2, 100), (3, 5)], "product_id long, stock_qty int")
+    got = {r.product_id: r for r in restock_forecast(demand, catalog, start + dt.timedelta(139)).collect()}
+    assert set(got) == {1, 2, 3}
+    assert got[1].units_28d == 84 and got[1].backtest_units == pytest.approx(84) and got[1].shortfall == pytest.approx(4)
+    assert got[2].units_28d == 4 and got[2].forecast_units == pytest.approx(4) and got[2].shortfall == 0
+    assert tuple(got[3])[2:] == (0, 0.0, 0.0, 0.0)
+    assert restock_forecast(demand.limit(0), catalog, None).agg(F.sum("forecast_units")).first()[0] == 0
+
+
+@pytest.mark.parametrize("size", ["sf0.01", "sf0.1"])
+def test_forecast_beats_repeating_the_last_weeks(spark, data_dir, size):
+    from storelens.plans.products import restock_forecast_run
+    from storelens.operators.products import daily_demand
+
+    folder = os.path.join(data_dir, size)
+    got = restock_forecast_run(spark, folder)
+    lines = read_table(spark, folder, "order_lines")
+    last = lines.agg(F.max("order_ts").cast("date")).first()[0]
+    past = daily_demand(lines).where((F.datediff(F.lit(last), "day") >= 28) & (F.datediff(F.lit(last), "day") < 56)) \
+        .groupBy("product_id").agg(F.sum("units").alias("past"))
+    ours, repeated, sold = got.join(past, "product_id", "left").agg(
+        F.sum(F.abs(F.col("backtest_units") - F.col("units_28d"))),
+        F.sum(F.abs(F.coalesce("past", F.lit(0)) - F.col("units_28d"))), F.sum("units_28d")).first()
+    assert ours < 0.9 * min(repeated, sold)
