@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from storelens.functions.expr import flag, half_even, line_value, status_is
+from storelens.operators.joins import spread_join
 from storelens.operators.base import distinct_lines
 from storelens.operators.marketing import latest_reports
 
@@ -70,7 +71,7 @@ def region_series(order_lines: DataFrame, accounts_latest: DataFrame) -> DataFra
     o = (sales_daily_orders(order_lines).groupBy("customer_id", "date", "order_id")
          .agg(F.sum("revenue").alias("revenue")))
     geo = accounts_latest.where(F.col("region").isNotNull()).select("customer_id", "region")
-    g = o.join(geo, "customer_id").groupBy("region", "date").agg(
+    g = spread_join(o, geo, "customer_id", ["order_id"], counted=order_lines).groupBy("region", "date").agg(
         F.coalesce(F.sum("revenue"), F.lit(0)).alias("revenue"),
         F.countDistinct("order_id").alias("orders"))
     return _long(g, "region", F.concat(F.lit("Region: "), F.col("region")), ["revenue", "orders"])
@@ -329,7 +330,7 @@ def revenue_timeline(order_lines: DataFrame, accounts_latest: DataFrame,
             "revenue", "orders", F.lit(None).cast("boolean").alias("critical"))
 
     per_cust = o.groupBy("customer_id", "order_id").agg(F.sum("revenue").alias("revenue"))
-    reg = per_cust.join(accounts_latest.select("customer_id", "region"), "customer_id")
+    reg = spread_join(per_cust, accounts_latest.select("customer_id", "region"), "customer_id", ["order_id"], counted=order_lines)
     return (d.unionByName(by("category", F.col("category"), o))
             .unionByName(by("region", F.col("region"), reg))
             .unionByName(by("month", F.date_format("date", "yyyy-MM"), o)))

@@ -17,6 +17,7 @@ from storelens.functions.expr import (gross_value, growth_pct, half_up, month_st
                                       status_is)
 from storelens.functions.positions import with_rank
 from storelens.operators.base import distinct_lines, orders
+from storelens.operators.joins import spread_join
 
 
 def _by_row(order_col: str) -> Window:
@@ -84,9 +85,7 @@ def product_kpis(order_lines: DataFrame, catalog: DataFrame, top: int = 20) -> D
                  .where(status_is("_st", "completed")).select("order_id"))
     cat = catalog.dropDuplicates(["product_id"]).select(
         "product_id", "product_name", "category", "cost_price")
-    x = (lines.join(completed, "order_id", "left_semi")
-         .select("product_id", "quantity", "unit_price")
-         .join(cat, "product_id"))
+    x = spread_join(lines.join(completed, "order_id", "left_semi"), cat, "product_id", ["order_id", "line_no"], counted=order_lines)
     per = x.groupBy("product_id", "product_name", "category").agg(
         F.count("*").alias("units_sold"),
         F.sum(gross_value()).alias("_rev"),

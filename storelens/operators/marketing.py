@@ -61,8 +61,8 @@ def platform_summary(months: DataFrame) -> DataFrame:
     g = months.groupBy("platform").agg(
         F.sum("reach").alias("total_reach"), F.sum("engagements").alias("total_engagements"),
         F.sum("followers_gained").alias("total_followers"),
-        F.sum(F.col("ad_spend").cast("decimal(24,2)")).cast("double").alias("total_spend"),
-        F.sum(F.col("revenue").cast("decimal(24,2)")).cast("double").alias("total_revenue"),
+        F.sum(F.col("ad_spend").cast("decimal(28,8)")).cast("double").alias("total_spend"),
+        F.sum(F.col("revenue").cast("decimal(28,8)")).cast("double").alias("total_revenue"),
         half_even(F.avg("engagement_rate"), 2).alias("avg_eng_rate"),
         half_even(F.avg("roas"), 2).alias("avg_roas"),
         half_even(F.avg("cpm"), 2).alias("avg_cpm"))
@@ -73,6 +73,21 @@ def platform_summary(months: DataFrame) -> DataFrame:
     })
 
 
+# Measures on which one platform leads, and whether the highest value does.
+LEADING_MEASURES = {"avg_eng_rate": True, "avg_roas": True, "reach_per_dollar": True, "follower_per_dollar": True, "avg_cpm": False}
+
+
+def platform_leaders(summary: DataFrame) -> DataFrame:
+    """The best platform per measure; ties go to the alphabetically first, and
+    a platform without a value never leads."""
+    values = summary.select("platform", F.explode(F.array(*(
+        F.struct(F.lit(name).alias("metric"), F.col(name).alias("value"), (-F.col(name) if highest else F.col(name)).alias("place"))
+        for name, highest in LEADING_MEASURES.items()))).alias("m")).select("platform", "m.*")
+    order = F.when(F.col("value").isNotNull(), F.struct("place", "platform"))
+    return values.groupBy("metric").agg(F.min_by("platform", order).alias("platform"), F.min_by("value", order).alias("value"))
+
+
+
 def minmax_scale(df: DataFrame, cols: list[str]) -> DataFrame:
     """(x - min) / (max - min) per column over all rows; a constant column gives 0."""
     w = Window.partitionBy()

@@ -54,16 +54,29 @@ PLATFORM_SUMMARY = """
 WITH k AS (""" + PLATFORM_MONTHS + """)
 SELECT platform, sum(reach) AS total_reach, sum(engagements) AS total_engagements,
   sum(followers_gained) AS total_followers,
-  CAST(sum(CAST(ad_spend AS DECIMAL(24,2))) AS DOUBLE) AS total_spend,
-  CAST(sum(CAST(revenue AS DECIMAL(24,2))) AS DOUBLE) AS total_revenue,
+  CAST(sum(CAST(ad_spend AS DECIMAL(28,8))) AS DOUBLE) AS total_spend,
+  CAST(sum(CAST(revenue AS DECIMAL(28,8))) AS DOUBLE) AS total_revenue,
   round_even(avg(engagement_rate), 2) AS avg_eng_rate, round_even(avg(roas), 2) AS avg_roas,
   round_even(avg(cpm), 2) AS avg_cpm,
-  round_even(sum(reach) / nullif(CAST(sum(CAST(ad_spend AS DECIMAL(24,2))) AS DOUBLE), 0), 2) AS reach_per_dollar,
-  round_even(sum(engagements) / nullif(CAST(sum(CAST(ad_spend AS DECIMAL(24,2))) AS DOUBLE), 0), 2)
+  round_even(sum(reach) / nullif(CAST(sum(CAST(ad_spend AS DECIMAL(28,8))) AS DOUBLE), 0), 2) AS reach_per_dollar,
+  round_even(sum(engagements) / nullif(CAST(sum(CAST(ad_spend AS DECIMAL(28,8))) AS DOUBLE), 0), 2)
     AS engagement_per_dollar,
-  round_even(sum(followers_gained) / nullif(CAST(sum(CAST(ad_spend AS DECIMAL(24,2))) AS DOUBLE), 0), 2)
+  round_even(sum(followers_gained) / nullif(CAST(sum(CAST(ad_spend AS DECIMAL(28,8))) AS DOUBLE), 0), 2)
     AS follower_per_dollar
 FROM k GROUP BY platform
 """
 
+PLATFORM_LEADERS = "WITH s AS (" + PLATFORM_SUMMARY + """),
+m AS (
+  SELECT 'avg_eng_rate' AS metric, platform, avg_eng_rate AS value, -avg_eng_rate AS place FROM s
+  UNION ALL SELECT 'avg_roas', platform, avg_roas, -avg_roas FROM s
+  UNION ALL SELECT 'reach_per_dollar', platform, reach_per_dollar, -reach_per_dollar FROM s
+  UNION ALL SELECT 'follower_per_dollar', platform, follower_per_dollar, -follower_per_dollar FROM s
+  UNION ALL SELECT 'avg_cpm', platform, avg_cpm, avg_cpm FROM s
+)
+SELECT metric, platform, value FROM m
+QUALIFY row_number() OVER (PARTITION BY metric ORDER BY place NULLS LAST, platform) = 1
+"""
+
+REFERENCE_SQL["platform_leaders"] = PLATFORM_LEADERS
 REFERENCE_SQL["platform_summary"] = PLATFORM_SUMMARY

@@ -125,3 +125,20 @@ REFERENCE_SQL = {
     "return_rate_by_dimension": RETURN_RATE_BY_DIMENSION,
     "return_summary": RETURN_SUMMARY,
 }
+
+RETURN_FINDINGS = """
+WITH l AS (
+  SELECT DISTINCT order_id, line_no, category, channel, return_reason, CAST(lower(trim(status)) = 'returned' AS INTEGER) AS back
+  FROM order_lines
+),
+c AS (SELECT category, avg(back) * 100 AS rate FROM l GROUP BY 1 ORDER BY 2 DESC, 1 LIMIT 1),
+h AS (SELECT channel, avg(back) * 100 AS rate FROM l GROUP BY 1 ORDER BY 2 DESC, 1 LIMIT 1),
+r AS (SELECT return_reason, count(*) AS n FROM l WHERE back = 1 AND return_reason IS NOT NULL GROUP BY 1 ORDER BY 2 DESC, 1 LIMIT 1)
+SELECT (SELECT count(*) FROM l) AS total_lines, (SELECT CAST(sum(back) AS BIGINT) FROM l) AS total_returns,
+  (SELECT avg(back) * 100 FROM l) AS return_rate_pct, (SELECT category FROM c) AS top_category,
+  (SELECT rate FROM c) AS top_category_rate_pct, (SELECT channel FROM h) AS worst_channel,
+  (SELECT rate FROM h) AS worst_channel_rate_pct, (SELECT return_reason FROM r) AS top_reason,
+  coalesce((SELECT n FROM r), 0) AS top_reason_count
+"""
+
+REFERENCE_SQL |= {"return_findings": RETURN_FINDINGS, "returns_report_run": RETURN_FINDINGS}

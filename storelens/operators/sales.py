@@ -14,6 +14,7 @@ from pyspark.sql.types import DecimalType
 
 from storelens.functions.expr import gross_value, line_value, month_label, quarter_label
 from storelens.operators.base import distinct_lines
+from storelens.operators.joins import spread_join
 
 D2 = DecimalType(20, 2)
 BREAKDOWN_DIMENSIONS = ["month", "category", "channel", "region", "quarter"]
@@ -23,7 +24,8 @@ def sales_measures(order_lines: DataFrame, accounts_latest: DataFrame) -> DataFr
     lines = distinct_lines(order_lines, ["order_ts", "category", "customer_id", "channel",
                                          "sales_rep", "quantity", "unit_price", "unit_cost",
                                          "discount_pct"])
-    x = lines.join(accounts_latest.select("customer_id", "region"), "customer_id", "left")
+    x = spread_join(lines, accounts_latest.select("customer_id", "region"), "customer_id", ["order_id", "line_no"],
+                    "left", order_lines)
     revenue = F.bround(line_value(), 2).cast(D2)
     cost = F.bround(gross_value("quantity", "unit_cost"), 2).cast(D2)
     x = x.withColumn("_rev", revenue).withColumn("_cost", cost)

@@ -27,6 +27,7 @@ from pyspark.sql.types import DecimalType
 from storelens.functions.expr import (flag, half_up, month_start, pct, price, status_is, strip)
 from storelens.functions.positions import ntile_of, with_position, with_rank
 from storelens.operators.base import distinct_lines
+from storelens.operators.joins import spread_join
 from storelens.operators.cleaning import price_tier
 
 DEC = DecimalType
@@ -205,16 +206,15 @@ def build_fact_sales(order_lines: DataFrame, dim_customer: DataFrame, dim_produc
                                          "quantity", "unit_price", "unit_cost", "discount_pct",
                                          "status", "payment_method", "warehouse_id"])
     versions = dim_customer.select(
-        F.col("customer_id").alias("_cid"), "customer_sk", "effective_start", "effective_end",
-        hashed_key("city", "state", "country").alias("_geo"))
-    valid = ((F.col("customer_id") == F.col("_cid")) &
-             (F.col("order_ts") >= F.col("effective_start")) &
+        "customer_id", "customer_sk", "effective_start", "effective_end", hashed_key("city", "state", "country").alias("_geo")) \
+        .join(dim_geography.select(F.col("geo_sk").alias("_geo"), "geo_sk"), "_geo", "left").drop("_geo")
+    valid = ((F.col("order_ts") >= F.col("effective_start")) &
              (F.col("effective_end").isNull() | (F.col("order_ts") < F.col("effective_end"))))
-    x = lines.join(versions, valid, "left")
-    x = (x.join(dim_product.select("product_id", "product_sk"), "product_id", "left")
-         .join(dim_geography.select(F.col("geo_sk").alias("_geo"), "geo_sk"), "_geo", "left")
-         .join(dim_channel.select(F.col("channel_name").alias("channel"), "channel_sk"),
-               "channel", "left"))
+    line = ["order_id", "line_no"]
+    x = spread_join(lines, versions, "customer_id", line, "left", order_lines, valid)
+    x = spread_join(x, dim_product.select("product_id", "product_sk"), "product_id", line, "left", order_lines) \
+        .join(F.broadcast(dim_channel.select(F.col("channel_name").alias("channel"), "channel_sk")),  # one row per channel
+              "channel", "left")
     p = price("unit_price")
     q = F.col("quantity").cast(_dec(20, 0))
     d = F.col("discount_pct").cast(_dec(5, 2))
@@ -237,7 +237,7 @@ def build_fact_sales(order_lines: DataFrame, dim_customer: DataFrame, dim_produc
         flag(status_is("status", "returned")).cast("smallint").alias("is_returned"),
         flag(status_is("status", "cancelled")).cast("smallint").alias("is_cancelled"),
         strip("status").alias("order_status"), "payment_method", "warehouse_id",
-        F.lit(batch_id).alias("etl_batch_id"),
+        F.lit(batch_id).alias("etl_batch_id"), "customer_id", "product_id",
         F.year("order_ts").alias("year"),
     )
 
@@ -327,6 +327,69 @@ def check_constraints(accounts: DataFrame, catalog: DataFrame, order_lines: Data
     return one.select(F.explode(arr).alias("r")).select("r.*")
 
 
+
+UNIQUE_KEYS = [("dim_date", "date_key"), ("dim_customer", "customer_sk"), ("dim_product", "product_sk"), ("dim_product", "product_id"),
+               ("dim_geography", "geo_sk"), ("dim_channel", "channel_sk"), ("fact_sales", "order_line_id")]
+REQUIRED = ["date_key", "customer_sk", "product_sk"]
+REFERENCES = {"date_key": "dim_date", "customer_sk": "dim_customer", "product_sk": "dim_product", "geo_sk": "dim_geography",
+              "channel_sk": "dim_channel"}
+
+
+def star_constraints(tables: dict[str, DataFrame]) -> DataFrame:
+    """Violations of every key, required reference and foreign key of the star.
+
+    Rows are counted per key value first, so a value with many rows costs no
+    more than others.
+    """
+    fact = tables["fact_sales"]
+
+    def rule(table: str, column: str, kind: str, found: DataFrame) -> DataFrame:
+        return found.select(F.lit(table).alias("table_name"), F.lit(column).alias("column_name"), F.lit(kind).alias("rule"),
+                            F.coalesce("violations", F.lit(0)).cast("long").alias("violations"))
+
+    rules = []
+    for table, key in UNIQUE_KEYS:
+        per_value = tables[table].groupBy(key).agg(F.count("*").alias("n"))
+        rules.append(rule(table, key, "unique", per_value.agg((F.sum("n") - F.count(key)).alias("violations"))))
+    missing = fact.agg(*(F.count_if(F.col(key).isNull()).alias(key) for key in REQUIRED))
+    rules += [rule("fact_sales", key, "not_null", missing.select(F.col(key).alias("violations"))) for key in REQUIRED]
+    for key, dimension in REFERENCES.items():
+        lost = fact.where(F.col(key).isNotNull()).groupBy(key).agg(F.count("*").alias("n")).join(tables[dimension], key, "left_anti")
+        rules.append(rule("fact_sales", key, "foreign_key", lost.agg(F.sum("n").alias("violations"))))
+    out = rules[0]
+    for r in rules[1:]:
+        out = out.unionByName(r)
+    return out
+
+
+def reconcile_months(order_lines: DataFrame, fact: DataFrame, revenue_view: DataFrame, snapshot: DataFrame) -> DataFrame:
+    """Per month what the raw lines, the stored fact, the report view and the
+    snapshot say, and whether they agree to the cent.
+
+    Every source is reduced to months before the four are put together.
+    """
+    at = [F.year("order_ts").alias("year"), F.month("order_ts").alias("month")]
+    raw = order_lines.groupBy(*at, "order_id", "line_no").agg(F.count("*").alias("n")).groupBy("year", "month").agg(
+        F.sum("n").alias("source_rows"), F.sum(F.col("n") - 1).alias("repeated_rows"))
+    day, off = F.col("date_key"), (F.col("is_returned") == 1) | (F.col("is_cancelled") == 1)
+    stored = fact.groupBy(F.floor(day / 10_000).cast("int").alias("year"), (F.floor(day / 100) % 100).cast("int").alias("month")).agg(
+        F.count("*").alias("fact_lines"), F.count_if(F.col("net_revenue").isNull()).alias("unpriced_lines"),
+        F.sum("net_revenue").alias("fact_revenue"), F.sum(F.when(off, F.col("net_revenue"))).alias("excluded_revenue"))
+    report = revenue_view.select("year", F.col("month_number").alias("month"), F.col("net_revenue").alias("report_revenue"))
+    summed = snapshot.groupBy(F.col("year").cast("int").alias("year"), F.col("month").cast("int").alias("month")).agg(
+        F.sum("net_revenue").alias("snapshot_revenue"))
+    both = raw
+    for part in (stored, report, summed):
+        both = both.join(part, ["year", "month"], "full")
+    both = both.na.fill(0)
+    balanced = ((F.col("fact_lines") == F.col("source_rows") - F.col("repeated_rows"))
+                & (F.col("report_revenue") == F.col("fact_revenue") - F.col("excluded_revenue"))
+                & (F.col("snapshot_revenue") == F.col("fact_revenue")))
+    money = ["fact_revenue", "excluded_revenue", "report_revenue", "snapshot_revenue"]
+    return both.withColumn("balanced", balanced).select(
+        "year", "month", "source_rows", "repeated_rows", "fact_lines", "unpriced_lines",
+        *(F.col(c).cast("double").alias(c) for c in money), "balanced")
+
 # --------------------------------------------------------------------------- reports
 
 def _net_lines(order_lines: DataFrame, exclude: Sequence[str]) -> DataFrame:
@@ -354,9 +417,9 @@ def monthly_revenue_ytd(order_lines: DataFrame) -> DataFrame:
         ytd.cast(_dec(18)).alias("ytd_revenue"))
 
 
-def _with_catalog(lines: DataFrame, catalog: DataFrame, cols: Sequence[str]) -> DataFrame:
+def _with_catalog(order_lines: DataFrame, lines: DataFrame, catalog: DataFrame, cols: Sequence[str]) -> DataFrame:
     c = catalog.dropDuplicates(["product_id"]).select("product_id", *cols)
-    return lines.drop("category").join(c, "product_id")
+    return spread_join(lines.drop("category"), c, "product_id", ["order_id", "line_no"], counted=order_lines)
 
 
 def _margin(net: str = "net", profit: str = "profit") -> Column:
@@ -364,7 +427,7 @@ def _margin(net: str = "net", profit: str = "profit") -> Column:
 
 
 def product_performance(order_lines: DataFrame, catalog: DataFrame) -> DataFrame:
-    x = _with_catalog(_net_lines(order_lines, ["returned"]), catalog,
+    x = _with_catalog(order_lines, _net_lines(order_lines, ["returned"]), catalog,
                       ["category", "product_name", "brand", "list_price"])
     x = x.withColumn("price_tier", price_tier()).withColumn("margin", _margin())
     keys = ["category", "product_name", "brand", "price_tier"]
@@ -381,7 +444,7 @@ def product_performance(order_lines: DataFrame, catalog: DataFrame) -> DataFrame
 
 
 def category_revenue_rank(order_lines: DataFrame, catalog: DataFrame) -> DataFrame:
-    x = _with_catalog(_net_lines(order_lines, ["returned", "cancelled"]), catalog, ["category"])
+    x = _with_catalog(order_lines, _net_lines(order_lines, ["returned", "cancelled"]), catalog, ["category"])
     x = x.withColumn("margin", _margin())
     g = x.groupBy("category").agg(
         F.sum("net").alias("_rev"), F.countDistinct("order_id").alias("order_count"),
@@ -442,7 +505,7 @@ def cltv_segment_summary(cltv: DataFrame) -> DataFrame:
 
 
 def yoy_category_growth(order_lines: DataFrame, catalog: DataFrame) -> DataFrame:
-    x = _with_catalog(_net_lines(order_lines, ["returned"]), catalog, ["category"])
+    x = _with_catalog(order_lines, _net_lines(order_lines, ["returned"]), catalog, ["category"])
     g = x.groupBy(F.year("order_ts").alias("year"), "category").agg(
         F.sum("net").alias("_rev"), F.countDistinct("order_id").alias("current_orders"))
     prev = g.select((F.col("year") + 1).alias("year"), F.col("category").alias("_cat"),
@@ -476,7 +539,7 @@ def geo_revenue(order_lines: DataFrame, accounts_latest: DataFrame) -> DataFrame
     per = x.groupBy("customer_id", "order_id").agg(
         F.sum("net").alias("_net"), F.count("net").alias("_n"), F.sum("profit").alias("_profit"))
     geo = accounts_latest.select("customer_id", "region", "state", "city")
-    g = per.join(geo, "customer_id").groupBy("region", "state", "city").agg(
+    g = spread_join(per, geo, "customer_id", ["order_id"], counted=order_lines).groupBy("region", "state", "city").agg(
         F.countDistinct("order_id").alias("total_orders"),
         F.countDistinct("customer_id").alias("unique_customers"),
         F.sum("_net").alias("_rev"), F.sum("_n").alias("_n"), F.sum("_profit").alias("_profit"))

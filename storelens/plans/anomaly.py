@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from storelens.operators import anomaly
 from storelens.operators.base import latest_accounts
 from storelens.plans.sources import Sources
-from storelens.session import output_path
-from storelens.sources.tables import write_parquet
+from storelens.sources.tables import stored
 
 FINDINGS = ["date", "metric", "segment", "method", "actual", "expected", "deviation_pct",
             "severity", "direction"]
@@ -67,16 +66,12 @@ def anomaly_detection_run(spark: SparkSession, root: str) -> DataFrame:
     """Persist the daily series once, run the detector plan, and write the
     narrated findings and the report tables built from them."""
     s = Sources(spark, root)
-    series_path = output_path(spark, "anomaly", "metric_series")
-    write_parquet(_series(spark, root), series_path)
-    findings_path = output_path(spark, "anomaly", "findings")
-    write_parquet(anomaly.anomaly_run(spark.read.parquet(series_path)), findings_path)
-    findings = spark.read.parquet(findings_path)
-    write_parquet(anomaly.severity_counts(findings), output_path(spark, "anomaly", "severity_counts"))
-    write_parquet(anomaly.trailing_kpis(s.order_lines, s.support_tickets, s.campaign_days),
-                  output_path(spark, "anomaly", "trailing_kpis"))
-    write_parquet(anomaly.revenue_timeline(s.order_lines, latest_accounts(s.accounts, ["region"]), findings),
-                  output_path(spark, "anomaly", "revenue_timeline"))
+    series = stored(_series(spark, root), root, "anomaly", "metric_series")
+    findings = stored(anomaly.anomaly_run(series), root, "anomaly", "findings")
+    stored(anomaly.severity_counts(findings), root, "anomaly", "severity_counts")
+    stored(anomaly.trailing_kpis(s.order_lines, s.support_tickets, s.campaign_days), root, "anomaly", "trailing_kpis")
+    stored(anomaly.revenue_timeline(s.order_lines, latest_accounts(s.accounts, ["region"]), findings),
+           root, "anomaly", "revenue_timeline")
     return findings
 
 

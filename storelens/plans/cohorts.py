@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from storelens.operators import cohorts
 from storelens.operators.base import latest_accounts, with_signup
 from storelens.plans.sources import Sources
-from storelens.session import output_path
-from storelens.sources.tables import write_parquet
+from storelens.sources.tables import stored
 
 
 def cohort_activity(spark: SparkSession, root: str) -> DataFrame:
@@ -39,11 +38,7 @@ def retention_summary(spark: SparkSession, root: str) -> DataFrame:
 def cohort_report_run(spark: SparkSession, root: str) -> DataFrame:
     """Write the signup retention table, its matrix and summary; return the
     retention rows as written."""
-    path = output_path(spark, "cohorts", "signup_retention")
-    write_parquet(signup_retention(spark, root), path)
-    retention = spark.read.parquet(path)
-    write_parquet(cohorts.retention_matrix(retention),
-                  output_path(spark, "cohorts", "retention_matrix"))
-    write_parquet(cohorts.retention_summary(retention),
-                  output_path(spark, "cohorts", "retention_summary"))
+    retention = stored(signup_retention(spark, root), root, "cohorts", "signup_retention")
+    stored(cohorts.retention_matrix(retention), root, "cohorts", "retention_matrix")
+    stored(cohorts.retention_summary(retention), root, "cohorts", "retention_summary")
     return retention

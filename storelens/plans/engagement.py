@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from storelens.operators import stats
 from storelens.operators.base import latest_accounts
 from storelens.plans.sources import Sources
-from storelens.session import output_path
-from storelens.sources.tables import write_parquet
+from storelens.sources.tables import stored
 
 
 def _posts(spark: SparkSession, root: str) -> DataFrame:
@@ -48,7 +47,7 @@ def engagement_eda_run(spark: SparkSession, root: str) -> DataFrame:
                      ("correlation_matrix", stats.post_correlations(posts)),
                      ("best_posting_choices", stats.best_posting_choices(posts)),
                      ("histograms", stats.histogram(posts, stats.HISTOGRAM_COLUMNS, 40))]:
-        write_parquet(df, output_path(spark, "engagement", name))
+        stored(df, root, "engagement", name)
     return stats.post_engagement(posts)
 
 

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from storelens.operators import cleaning
 from storelens.plans.sources import Sources
-from storelens.session import output_path
+from storelens.session import source_path
 from storelens.sources.files import arrivals, load_table, read_csv, read_json_arrays
-from storelens.sources.tables import SCHEMAS, write_parquet
+from storelens.sources.tables import SCHEMAS, stored, write_parquet
 
 DEFAULT_LOADED_AT = dt.datetime(2025, 1, 2, 3, 0, 0)
 LOAD_TABLES = ("dim_customers", "dim_products", "fact_orders")
@@ -66,16 +66,14 @@ def etl_batch_load(spark: SparkSession, root: str, run_id: str | None = None,
     }
     written = {}
     for name, df in outputs.items():
-        path = output_path(spark, "etl", name)
-        write_parquet(df, path)
-        written[name] = spark.read.parquet(path)
+        written[name] = stored(df, root, "etl", name)
     audit = None
     for name in LOAD_TABLES:
         part = written[name].agg(F.count("*").alias("rows")).select(
             F.lit(run_id).alias("run_id"), F.lit(name).alias("table_name"), "rows",
             F.lit(loaded_at).cast("timestamp_ntz").alias("loaded_at"))
         audit = part if audit is None else audit.unionByName(part)
-    audit_path = output_path(spark, "etl", "load_audit")
+    audit_path = source_path(spark, root, "etl", "load_audit")
     write_parquet(audit, audit_path, partition_by=("run_id",))
     fact = written["fact_orders"]
     checks = (written["dim_customers"].agg(F.count("*").alias("customer_count"))
@@ -86,6 +84,6 @@ def etl_batch_load(spark: SparkSession, root: str, run_id: str | None = None,
                                      F.lit(0)), 2).cast("double").alias("completed_net_revenue"),
                   F.count_if(F.col("unit_price").isNull()).alias("null_price_count")))
               .withColumn("run_id", F.lit(run_id)))
-    write_parquet(checks, output_path(spark, "etl", "load_validation"), partition_by=("run_id",))
-    return (spark.read.parquet(audit_path).where(F.col("run_id") == run_id)
+    write_parquet(checks, source_path(spark, root, "etl", "load_validation"), partition_by=("run_id",))
+    return (spark.read.schema(audit.schema).parquet(audit_path).where(F.col("run_id") == run_id)
             .select("run_id", "table_name", "rows", "loaded_at"))

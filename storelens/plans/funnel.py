@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from storelens.operators import funnel
 from storelens.plans.sources import Sources
-from storelens.session import output_path
-from storelens.sources.tables import write_parquet
+from storelens.sources.tables import stored
 
 
 def _enforced(spark: SparkSession, root: str) -> DataFrame:
@@ -45,12 +44,10 @@ def funnel_findings(spark: SparkSession, root: str) -> DataFrame:
 def funnel_report_run(spark: SparkSession, root: str) -> DataFrame:
     """Write the repaired sessions once, build every side table from them,
     and return the stage summary."""
-    path = output_path(spark, "funnel", "sessions_enforced")
-    write_parquet(_enforced(spark, root), path)
-    sessions = spark.read.parquet(path)
+    sessions = stored(_enforced(spark, root), root, "funnel", "sessions_enforced")
     for name, df in [("funnel_by_channel", funnel.funnel_by_channel(sessions)),
                      ("funnel_by_device", funnel.funnel_by_device(sessions)),
                      ("funnel_monthly", funnel.funnel_monthly(sessions)),
                      ("funnel_findings", funnel.funnel_findings(sessions))]:
-        write_parquet(df, output_path(spark, "funnel", name))
+        stored(df, root, "funnel", name)
     return funnel.funnel_summary(sessions)

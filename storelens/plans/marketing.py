@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from storelens.operators import marketing
 from storelens.plans.sources import Sources
-from storelens.session import output_path
-from storelens.sources.tables import write_parquet
+from storelens.sources.tables import stored
 
 
 def _months(spark: SparkSession, root: str) -> DataFrame:
@@ -22,6 +21,10 @@ def platform_summary(spark: SparkSession, root: str) -> DataFrame:
     return marketing.platform_summary(_months(spark, root))
 
 
+def platform_leaders(spark: SparkSession, root: str) -> DataFrame:
+    return marketing.platform_leaders(platform_summary(spark, root))
+
+
 def composite_score(spark: SparkSession, root: str) -> DataFrame:
     return marketing.composite_score(marketing.platform_summary(_months(spark, root)))
 
@@ -46,13 +49,9 @@ def platform_winners(spark: SparkSession, root: str) -> DataFrame:
 def platform_scorecard_run(spark: SparkSession, root: str) -> DataFrame:
     """Write monthly results, the summary, trends and verdicts; return the
     scorecard with each platform's budget."""
-    months_path = output_path(spark, "marketing", "platform_months")
-    write_parquet(_months(spark, root), months_path)
-    months = spark.read.parquet(months_path)
+    months = stored(_months(spark, root), root, "marketing", "platform_months")
     summary = marketing.platform_summary(months)
-    write_parquet(summary, output_path(spark, "marketing", "platform_summary"))
-    write_parquet(marketing.platform_trends(Sources(spark, root).campaign_days),
-                  output_path(spark, "marketing", "platform_trends"))
-    write_parquet(marketing.platform_winners(months),
-                  output_path(spark, "marketing", "platform_winners"))
+    stored(summary, root, "marketing", "platform_summary")
+    stored(marketing.platform_trends(Sources(spark, root).campaign_days), root, "marketing", "platform_trends")
+    stored(marketing.platform_winners(months), root, "marketing", "platform_winners")
     return marketing.composite_score(summary)

@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from storelens.operators import sales
 from storelens.operators.base import latest_accounts
 from storelens.plans.sources import Sources
-from storelens.session import output_path
-from storelens.sources.tables import write_parquet
+from storelens.sources.tables import stored
 
 
 def sales_measures(spark: SparkSession, root: str) -> DataFrame:
@@ -27,9 +26,7 @@ def top_sales_reps(spark: SparkSession, root: str) -> DataFrame:
 def sales_dashboard_run(spark: SparkSession, root: str) -> DataFrame:
     """Persist the per-line measures once, write the breakdown and rep
     tables from them, and return the headline row."""
-    path = output_path(spark, "sales", "sales_measures")
-    write_parquet(sales_measures(spark, root), path)
-    measures = spark.read.parquet(path)
-    write_parquet(sales.sales_by_dimension(measures), output_path(spark, "sales", "sales_by_dimension"))
-    write_parquet(sales.top_sales_reps(measures), output_path(spark, "sales", "top_sales_reps"))
+    measures = stored(sales_measures(spark, root), root, "sales", "sales_measures")
+    stored(sales.sales_by_dimension(measures), root, "sales", "sales_by_dimension")
+    stored(sales.top_sales_reps(measures), root, "sales", "top_sales_reps")
     return sales.sales_kpis(measures)

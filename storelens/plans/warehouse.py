@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from storelens.operators import warehouse as wh
 from storelens.operators.base import latest_accounts
 from storelens.plans.sources import Sources
-from storelens.session import checkpoint_root, output_path, source_path
-from storelens.sources.tables import cluster_for_write
+from storelens.operators.warehouse_views import VIEWS
+from storelens.session import run_path, source_database, source_path
+from storelens.sources.tables import cluster_for_write, stored
 
-DATABASE = "storelens_wh"
 GEO = ["city", "state", "country"]
 
 # Typed table definitions, created when absent.
@@ -35,7 +35,8 @@ TABLE_DDL = {
                    "net_revenue DECIMAL(14,2), cost_of_goods DECIMAL(14,2), "
                    "gross_profit DECIMAL(14,2), profit_margin_pct DECIMAL(6,2), "
                    "is_returned SMALLINT, is_cancelled SMALLINT, order_status STRING, "
-                   "payment_method STRING, warehouse_id STRING, etl_batch_id STRING, year INT",
+                   "payment_method STRING, warehouse_id STRING, etl_batch_id STRING, "
+                   "customer_id BIGINT, product_id BIGINT, year INT",
                    "year"),
     "fact_monthly_snapshot": ("quarter SMALLINT, customer_id BIGINT, product_id BIGINT, "
                               "city STRING, state STRING, country STRING, total_orders INT, "
@@ -47,21 +48,53 @@ TABLE_DDL = {
 }
 
 
-def create_warehouse(spark: SparkSession, database: str = DATABASE) -> None:
-    """Create the database and every typed table that does not exist yet."""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
-    for name, (cols, parts) in TABLE_DDL.items():
-        part = f" PARTITIONED BY ({parts})" if parts else ""
-        location = output_path(spark, "warehouse", name)
-        spark.sql(f"CREATE TABLE IF NOT EXISTS {database}.{name} ({cols}) USING parquet"
-                  f"{part} LOCATION '{location}'")
+def warehouse_database(root: str) -> str:
+    """The database of the star schema built from the tables under ``root``."""
+    return source_database(root, "wh")
+
+
+def _versions(spark: SparkSession, root: str) -> DataFrame:
+    """A log of ``name, at, path``: the folder of each version of each table."""
+    path, schema = source_path(spark, root, "warehouse", "versions"), "name string, at timestamp, path string"
+    spark.createDataFrame([], schema).write.mode("append").parquet(path)
+    return spark.read.schema(schema).parquet(path)
 
 
-def _insert(df: DataFrame, table: str) -> None:
-    """Replace a table's contents (only the partitions present, when partitioned)."""
-    spark = df.sparkSession
-    cols = [f.name for f in spark.table(table).schema.fields]
-    df.select(*cols).write.insertInto(table, overwrite=True)
+def _create_table(spark: SparkSession, database: str, name: str, path: str | None, new: str = "") -> None:
+    """The typed table over the files in ``path``, or an empty one at ``new``."""
+    cols, parts = TABLE_DDL[name]
+    part = f" PARTITIONED BY ({parts})" if parts else ""
+    spark.sql(f"CREATE TABLE {database}.{name} ({cols}) USING parquet{part} LOCATION '{path or new}'")
+    if parts and path:
+        spark.sql(f"MSCK REPAIR TABLE {database}.{name}")
+
+
+def create_warehouse(spark: SparkSession, root: str) -> str:
+    """Create the database and every typed table that does not exist yet, over
+    its latest version if one was written before; return the database's name."""
+    database = warehouse_database(root)
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    missing = [name for name in TABLE_DDL if not spark.catalog.tableExists(f"{database}.{name}")]
+    if missing:
+        latest = {r["name"]: r["path"] for r in _versions(spark, root).groupBy("name").agg(F.max_by("path", "at").alias("path")).collect()}
+        for name in missing:
+            _create_table(spark, database, name, latest.get(name), run_path(spark, root, "warehouse", name))
+    return database
+
+
+def _publish(df: DataFrame, root: str, name: str) -> DataFrame:
+    """Write a new version of a table and point the table to it. Earlier
+    versions stay, and with them what earlier runs returned."""
+    spark, table = df.sparkSession, f"{warehouse_database(root)}.{name}"
+    path, parts = run_path(spark, root, "warehouse", name), TABLE_DDL[name][1]
+    schema = spark.table(table).schema
+    writer = df.select(*(F.col(f.name).cast(f.dataType) for f in schema)).write
+    (writer.partitionBy(*parts.split(", ")) if parts else writer).parquet(path)
+    spark.range(1).select(F.lit(name).alias("name"), F.current_timestamp().alias("at"), F.lit(path).alias("path")) \
+        .write.mode("append").parquet(source_path(spark, root, "warehouse", "versions"))
+    spark.sql(f"DROP TABLE {table}")  # its files stay
+    _create_table(spark, warehouse_database(root), name, path)
+    return spark.read.schema(schema).parquet(path)
 
 
 def build_dim_date(spark: SparkSession, root: str) -> DataFrame:
@@ -77,12 +110,12 @@ def customer_dimension(spark: SparkSession, root: str) -> DataFrame:
     return wh.customer_scd2_merge(latest_accounts(s.accounts, wh.SCD_TRACKED), s.account_updates)
 
 
-def customer_scd2_merge(spark: SparkSession, root: str, database: str = DATABASE) -> DataFrame:
+def customer_scd2_merge(spark: SparkSession, root: str) -> DataFrame:
     """Maintain the type-2 customer table: write the merged dimension to a
     new version folder named by the high-water marks of the feed and the
     extract, then point the table at it. The same input maps to the same folder, so a rerun finds the
     table already current and leaves it unchanged."""
-    s = Sources(spark, root)
+    s, database = Sources(spark, root), warehouse_database(root)
     mark = s.account_updates.agg(F.max("change_id").alias("m"), F.count("*").alias("n")).first()
     extract = s.accounts.agg(F.unix_micros(F.max("extracted_at").cast("timestamp")).alias("at"), F.count("*").alias("n")).first()
     folder = source_path(spark, root, "warehouse", "dim_customer",
@@ -124,69 +157,47 @@ def check_constraints(spark: SparkSession, root: str) -> DataFrame:
     return wh.check_constraints(s.accounts, s.catalog, s.order_lines)
 
 
-def star_constraints(spark: SparkSession, database: str = DATABASE) -> DataFrame:
-    """Key and reference checks on the written star: unique surrogate keys and
-    fact keys that find no dimension row."""
-    def t(n: str) -> DataFrame:
-        return spark.table(f"{database}.{n}")
-
-    fact = t("fact_sales")
-    checks = []
-    for name, key in [("dim_customer", "customer_sk"), ("dim_product", "product_sk"),
-                      ("dim_geography", "geo_sk"), ("dim_channel", "channel_sk"),
-                      ("dim_date", "date_key")]:
-        d = t(name)
-        checks.append(d.agg((F.count("*") - F.countDistinct(key)).alias("violations"))
-                      .select(F.lit(name).alias("table_name"), F.lit(key).alias("column_name"),
-                              F.lit("unique").alias("rule"), "violations"))
-        orphans = (fact.where(F.col(key).isNotNull()).groupBy(key).agg(F.count("*").alias("n"))
-                   .join(d.select(key), key, "left_anti")
-                   .agg(F.coalesce(F.sum("n"), F.lit(0)).alias("violations")))
-        checks.append(orphans.select(F.lit("fact_sales").alias("table_name"),
-                                     F.lit(key).alias("column_name"),
-                                     F.lit("foreign_key").alias("rule"), "violations"))
-    checks.append(fact.agg((F.count("*") - F.countDistinct("order_line_id")).alias("violations"))
-                  .select(F.lit("fact_sales").alias("table_name"),
-                          F.lit("order_line_id").alias("column_name"),
-                          F.lit("unique").alias("rule"), "violations"))
-    out = checks[0]
-    for c in checks[1:]:
-        out = out.unionByName(c)
-    return out.withColumn("violations", F.col("violations").cast("long"))
-
-
-def warehouse_build(spark: SparkSession, root: str, batch_id: str = "wh-batch-1",
-                    database: str = DATABASE) -> DataFrame:
+def star_constraints(spark: SparkSession, root: str) -> DataFrame:
+    """Build the star schema, check its keys and references as stored, and
+    store the violations beside it."""
+    warehouse_build(spark, root)
+    return _checked(spark, root)
+
+
+def _checked(spark: SparkSession, root: str) -> DataFrame:
+    tables = {name: spark.table(f"{warehouse_database(root)}.{name}") for name in [*TABLE_DDL, "dim_customer"]}
+    return stored(wh.star_constraints(tables), root, "warehouse", "constraints")
+
+
+def warehouse_build(spark: SparkSession, root: str, batch_id: str = "wh-batch-1") -> DataFrame:
     """Build every dimension and fact of the star, then check its keys.
 
-    Product keys already assigned are kept: the existing dimension is read,
-    the new one is checkpointed (cutting its lineage to the old files) and
-    only then written over it.
+    Each source folder has a star schema of its own. Product keys already
+    assigned are kept.
     """
-    s = Sources(spark, root)
-    create_warehouse(spark, database)
-    def tbl(n: str) -> str:
-        return f"{database}.{n}"
-
-    _insert(wh.build_dim_date(s.order_lines), tbl("dim_date"))
-    customers = customer_scd2_merge(spark, root, database)
-    existing = spark.table(tbl("dim_product"))
-    checkpoint_root(spark)
-    products = wh.build_product_dimension(
-        s.catalog, existing if existing.limit(1).count() else None).checkpoint()
-    _insert(products, tbl("dim_product"))
-    _insert(wh.build_geography_dimension(latest_accounts(s.accounts, GEO + ["region"]), customers),
-            tbl("dim_geography"))
-    _insert(wh.build_channel_dimension(s.order_lines), tbl("dim_channel"))
-    fact = wh.build_fact_sales(s.order_lines, customers, spark.table(tbl("dim_product")),
-                               spark.table(tbl("dim_geography")), spark.table(tbl("dim_channel")),
-                               batch_id)
-    _insert(fact, tbl("fact_sales"))
-    snapshot = wh.monthly_sales_snapshot(s.order_lines, latest_accounts(s.accounts, GEO))
-    _insert(snapshot, tbl("fact_monthly_snapshot"))
-    star_constraints(spark, database).write.mode("overwrite").parquet(
-        output_path(spark, "warehouse", "constraint_report"))
-    return spark.table(tbl("fact_sales")).drop("year")
+    s, database = Sources(spark, root), create_warehouse(spark, root)
+    _publish(wh.build_dim_date(s.order_lines), root, "dim_date")
+    customers = customer_scd2_merge(spark, root)
+    existing = spark.table(f"{database}.dim_product")
+    products = _publish(wh.build_product_dimension(s.catalog, None if existing.isEmpty() else existing), root, "dim_product")
+    geography = _publish(wh.build_geography_dimension(latest_accounts(s.accounts, GEO + ["region"]), customers), root, "dim_geography")
+    channels = _publish(wh.build_channel_dimension(s.order_lines), root, "dim_channel")
+    fact = _publish(wh.build_fact_sales(s.order_lines, customers, products, geography, channels, batch_id), root, "fact_sales")
+    _publish(wh.monthly_sales_snapshot(s.order_lines, latest_accounts(s.accounts, GEO)), root, "fact_monthly_snapshot")
+    _checked(spark, root)
+    return fact.drop("year", "customer_id", "product_id")
+
+
+def warehouse_audit_run(spark: SparkSession, root: str) -> DataFrame:
+    """Build the star schema, publish its report views, and compare raw lines,
+    fact, view and snapshot month by month."""
+    warehouse_build(spark, root)
+    database = warehouse_database(root)
+    for name, query in VIEWS.items():
+        spark.sql(f"CREATE OR REPLACE VIEW {database}.{name} AS {query.format(db=database)}")
+    return stored(wh.reconcile_months(
+        Sources(spark, root).order_lines, *(spark.table(f"{database}.{name}") for name in
+                                            ("fact_sales", "vw_monthly_revenue", "fact_monthly_snapshot"))), root, "warehouse", "audit")
 
 
 def monthly_revenue_ytd(spark: SparkSession, root: str) -> DataFrame:

@@ -36,11 +36,13 @@ def test_etl_rerun_rewrites_tables_and_appends_audit(spark, data_dir, fresh_outp
     root = _small(data_dir)
     first = etl.etl_batch_load(spark, root, run_id="20250102_030000",
                                loaded_at=dt.datetime(2025, 1, 2, 3))
-    out = str(fresh_output / "out" / "etl")
-    before = {t: sorted(spark.read.parquet(f"{out}/{t}").collect()) for t in etl.LOAD_TABLES}
+    out = source_path(spark, root, "etl")
+    runs = {t: {p.name for p in Path(f"{out}/{t}").iterdir()} for t in etl.LOAD_TABLES}
+    before = {t: sorted(spark.read.parquet(f"{out}/{t}/*").collect()) for t in etl.LOAD_TABLES}
     second = etl.etl_batch_load(spark, root, run_id="20250103_030000",
                                 loaded_at=dt.datetime(2025, 1, 3, 3))
-    after = {t: sorted(spark.read.parquet(f"{out}/{t}").collect()) for t in etl.LOAD_TABLES}
+    after = {t: sorted(spark.read.parquet(*(str(p) for p in Path(f"{out}/{t}").iterdir() if p.name not in runs[t])).collect())
+             for t in etl.LOAD_TABLES}
     assert before == after
     audit = spark.read.parquet(f"{out}/load_audit")
     assert audit.count() == 6
@@ -157,18 +159,56 @@ def test_session_stream_restart(spark, data_dir, tmp_path):
     assert sorted(got.collect()) == sorted(want.collect())
 
 
-def test_warehouse_build_keeps_keys_across_reruns(spark, data_dir, fresh_output):
+def test_warehouse_keeps_keys_and_results_of_every_source(spark, data_dir, fresh_output):
     root = _small(data_dir)
-    db = "storelens_test_wh"
-    a = warehouse.warehouse_build(spark, root, database=db)
-    keys_a = sorted(spark.table(f"{db}.dim_product").select("product_id", "product_sk").collect())
-    fact_a = sorted(a.collect())
-    b = warehouse.warehouse_build(spark, root, database=db)
-    keys_b = sorted(spark.table(f"{db}.dim_product").select("product_id", "product_sk").collect())
-    assert keys_a == keys_b
-    assert fact_a == sorted(b.collect())
-    report = spark.read.parquet(str(fresh_output / "out" / "warehouse" / "constraint_report"))
-    assert report.where("violations > 0").count() == 0
+    first = warehouse.warehouse_build(spark, root)
+    products = f"{warehouse.warehouse_database(root)}.dim_product"
+    keys = sorted(spark.table(products).select("product_id", "product_sk").collect())
+    rows = sorted(map(repr, first.collect()))
+    # another source: a few lines of the last year only, and half of the products
+    other = str(fresh_output / "other")
+    for name in ("accounts", "account_updates"):
+        read_table(spark, root, name).write.parquet(f"{other}/{name}.parquet")
+    lines = read_table(spark, root, "order_lines").where("order_ts >= '2024-06-01'")
+    lines.write.parquet(f"{other}/order_lines.parquet")
+    read_table(spark, root, "catalog").where("product_id % 2 = 0").write.parquet(f"{other}/catalog.parquet")
+    assert warehouse.warehouse_build(spark, other).count() == lines.select("order_id", "line_no").distinct().count()
+    # as in a new session, whose catalog knows nothing yet
+    spark.sql(f"DROP DATABASE {warehouse.warehouse_database(root)} CASCADE")
+    again = warehouse.warehouse_build(spark, root)
+    assert sorted(spark.table(products).select("product_id", "product_sk").collect()) == keys
+    assert sorted(map(repr, first.collect())) == rows == sorted(map(repr, again.collect()))
+
+
+def test_star_is_sound_and_agrees_with_the_raw_lines(spark, data_dir, fresh_output):
+    root = _small(data_dir)
+    months = warehouse.warehouse_audit_run(spark, root).collect()
+    assert months and all(r.balanced for r in months)
+    lines = read_table(spark, root, "order_lines")
+    assert sum(r.source_rows for r in months) == lines.count()
+    db = warehouse.warehouse_database(root)
+    for view, report in (("vw_monthly_revenue", warehouse.monthly_revenue_ytd), ("vw_product_performance", warehouse.product_performance)):
+        want = report(spark, root)
+        assert sorted(map(repr, spark.table(f"{db}.{view}").select(want.columns).collect())) == sorted(map(repr, want.collect()))
+    unknown = lines.select("order_id", "line_no", "customer_id").distinct().join(read_table(spark, root, "accounts"), "customer_id", "left_anti")
+    broken = {(r.table_name, r.column_name, r.rule): r.violations for r in warehouse._checked(spark, root).collect()}
+    assert len(broken) == 15 and broken.pop(("fact_sales", "customer_sk", "not_null")) >= unknown.count()
+    assert not any(broken.values())
+
+
+def test_broken_star_shows(spark):
+    t = {name: spark.createDataFrame(rows, schema) for name, rows, schema in [
+        ("dim_date", [(1,), (1,)], "date_key int"), ("dim_customer", [(5,), (None,)], "customer_sk long"),
+        ("dim_product", [(1, 10), (2, 10)], "product_sk long, product_id long"), ("dim_geography", [(1,)], "geo_sk long"),
+        ("dim_channel", [(1,)], "channel_sk long"),
+        ("fact_sales", [("a", 1, 5, None, 1, 9), ("a", None, 6, 1, None, 9), ("b", 2, 6, 3, 1, 1)],
+         "order_line_id string, date_key int, customer_sk long, product_sk long, geo_sk long, channel_sk long")]}
+    got = {(r.table_name, r.column_name, r.rule): r.violations for r in wh.star_constraints(t).collect() if r.violations}
+    assert got == {("dim_date", "date_key", "unique"): 1, ("dim_customer", "customer_sk", "unique"): 1,
+                   ("dim_product", "product_id", "unique"): 1, ("fact_sales", "order_line_id", "unique"): 1,
+                   ("fact_sales", "date_key", "not_null"): 1, ("fact_sales", "product_sk", "not_null"): 1,
+                   ("fact_sales", "date_key", "foreign_key"): 1, ("fact_sales", "customer_sk", "foreign_key"): 2,
+                   ("fact_sales", "product_sk", "foreign_key"): 1, ("fact_sales", "channel_sk", "foreign_key"): 2}
 
 
 def test_streams_read_tables_of_several_files(spark, data_dir, fresh_output):
