@@ -22,6 +22,7 @@ CHAIN = 64               # words per chain; a longer text is read as consecutive
 SAMPLE_DOCUMENTS = 400   # training documents per language, chosen by a hash of their ids
 SAMPLE_CHARS = 1_500     # characters taken from each, at a place that the hash chooses
 EPOCHS = 40
+WORDS_AT_ONCE = 512 << 10  # bytes of text labelled together
 
 _BITS = 18
 _WORD_BYTES = byte_class((0x61, 0x7A), (0x80, 0xFF))
@@ -54,9 +55,11 @@ def _emissions(weights: np.ndarray, rows: np.ndarray, word: np.ndarray, n: int)
     return np.stack([np.bincount(word, weights[rows, k], n) for k in range(weights.shape[1])], axis=1)
 
 
-def _posteriors(emission: np.ndarray, transition: np.ndarray, length: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Probability of each label at each place of each chain, and the expected
-    number of each transition. ``emission`` is chains x places x labels."""
+def _posteriors(emission: np.ndarray, transition: np.ndarray, length: np.ndarray,
+                learning: bool = False) -> tuple[np.ndarray, np.ndarray | None]:
+    """Probability of each label at each place of each chain, and, for
+    ``learning``, the expected number of each transition. ``emission`` is
+    chains x places x labels."""
     chains, places, labels = emission.shape
     inside = np.arange(places)[None, :] < length[:, None]
     local = np.exp(emission - emission.max(axis=2, keepdims=True))
@@ -72,6 +75,8 @@ def _posteriors(emission: np.ndarray, transition: np.ndarray, length: np.ndarray
         behind[:, t] = np.where(inside[:, t + 1, None], x / x.sum(axis=1, keepdims=True), 1)
     each = ahead * behind
     each /= each.sum(axis=2, keepdims=True)
+    if not learning:
+        return each, None
     both = ahead[:, :-1, :, None] * move * (local * behind)[:, 1:, None, :]
     both /= both.sum(axis=(2, 3), keepdims=True)
     return each, both[inside[:, 1:]].sum(axis=0)
@@ -106,7 +111,7 @@ def fit(texts: list[str], labels: list[str], epochs: int = EPOCHS, seed: int = 0
     squares, moved = np.full_like(weights, 1e-6), np.full_like(transition, 1e-6)
     for _ in range(epochs):  # AdaGrad on the likelihood of the chains
         chance, moves = _posteriors(_emissions(weights, rows, word, len(order)).reshape(*gold.shape, -1),
-                                    transition, np.full(len(gold), size))
+                                    transition, np.full(len(gold), size), True)
         error = np.eye(len(names))[gold] - chance
         flat = error.reshape(-1, len(names))
         slope = np.stack([np.bincount(rows, flat[word, k], 1 << _BITS) for k in range(len(names))], axis=1) / len(order)
@@ -143,11 +148,13 @@ def predict(documents: DataFrame, model) -> DataFrame:
     language over all words). Null texts and texts without any letter are
     ``und`` with score 0. Existing columns of those names are replaced."""
     documents = documents.drop("lang_pred", "score")
+    if not model[0]:  # nothing was learned
+        return documents.withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)})
     sent = documents.sparkSession.sparkContext.broadcast(model)  # 4 MB for four languages
 
     def label(batches):
         names = np.array([*sent.value[0], UNDETERMINED], object)
-        for batch, block in blocks(batches):
+        for batch, block in blocks(batches, limit=WORDS_AT_ONCE):
             chance, document = word_probabilities(sent.value, block)
             count = np.maximum(np.bincount(document, minlength=len(block)), 1)
             mean = np.stack([np.bincount(document, chance[:, k], len(block)) for k in range(chance.shape[1])], axis=1) / count[:, None]
@@ -164,7 +171,11 @@ def predict(documents: DataFrame, model) -> DataFrame:
 
 
 def learn(documents: DataFrame):
-    """A model from at most ``SAMPLE_DOCUMENTS`` documents per value of ``lang``."""
+    """A model from at most ``SAMPLE_DOCUMENTS`` documents per value of ``lang``.
+
+    Without any document that has both a language and a text, the model knows
+    no language, and every text is ``und``.
+    """
     rank = F.row_number().over(Window.partitionBy("lang").orderBy("hash", "text"))
     start = F.pmod("hash", F.greatest(F.length("text") - SAMPLE_CHARS, F.lit(1))).cast("int") + 1
     sample = (documents.where("lang is not null and text is not null")
@@ -173,8 +184,6 @@ def learn(documents: DataFrame):
               .withColumn("rank", rank).where(F.col("rank") <= SAMPLE_DOCUMENTS)
               .select("lang", "text", "hash").collect())
     sample.sort(key=lambda r: (r.hash, r.text))
-    if not sample:
-        raise ValueError("no document has both a language and a text to learn from")
     return fit([r.text for r in sample], [r.lang for r in sample])
 
 

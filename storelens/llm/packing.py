@@ -16,7 +16,6 @@ import zlib
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -184,17 +183,18 @@ def pack(pieces: DataFrame, length: int = SEQUENCE, per_task: int = PIECES_PER_T
     tasks = max(1, round(pieces.count() / per_task))
 
     def assign(batches):
-        whole = pa.Table.from_batches(batches)
-        if whole.num_rows:
-            whole = whole.sort_by([("length", "descending"), ("doc_id", "ascending"), ("piece", "ascending")])
+        batches = [b for b in batches if len(b)]
+        if batches:
+            whole = pa.Table.from_batches(batches)
+            task = whole["_task"][0].as_py() << 32
+            whole = whole.drop_columns(["_task"]).sort_by([("length", "descending"), ("doc_id", "ascending"), ("piece", "ascending")])
             sequence, offset = place(whole["length"].to_numpy(), length)
-            task = TaskContext.get().partitionId() << 32
             whole = whole.append_column("sequence_id", pa.array(task + sequence)) \
                 .append_column("offset", pa.array(offset))
             yield from whole.to_batches()
 
     schema = pieces.select("*", F.lit(0).cast("long").alias("sequence_id"), F.lit(0).cast("long").alias("offset")).schema
-    return pieces.repartition(tasks).mapInArrow(assign, schema)
+    return pieces.repartition(tasks).withColumn("_task", F.spark_partition_id()).mapInArrow(assign, schema)
 
 
 def packed_documents(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:

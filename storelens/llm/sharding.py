@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,10 +32,11 @@ def assign_shards(df: DataFrame, order: list[Column | str], size: str, shards: i
     spark = df.sparkSession
     checkpoint_root(spark)
     df = df.drop("shard", "slot")
+    columns = df.columns
     ordered = (df.repartitionByRange(int(spark.conf.get("spark.sql.shuffle.partitions")), *order)
-               .sortWithinPartitions(*order).checkpoint())
+               .sortWithinPartitions(*order).withColumn("_part", F.spark_partition_id()).checkpoint())
     totals = {r.part: (r.bytes, r.rows) for r in
-              ordered.groupBy(F.spark_partition_id().alias("part"))
+              ordered.groupBy(F.col("_part").alias("part"))
               .agg(F.coalesce(F.sum(size), F.lit(0)).alias("bytes"), F.count("*").alias("rows"))
               .collect()}
     before, place = {}, [0, 0]
@@ -48,15 +48,17 @@ def assign_shards(df: DataFrame, order: list[Column | str], size: str, shards: i
     def locate(batches):
         done = None
         for batch in batches:
-            done = done or list(before[TaskContext.get().partitionId()])
+            if not len(batch):
+                continue
+            done = done or list(before[batch.column("_part")[0].as_py()])
             sizes = batch.column(size).fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64)
             ends = done[0] + np.cumsum(sizes)
             middle = (ends - sizes / 2) / total * shards
             row = done[1] + np.arange(len(sizes))
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array(np.clip(middle.astype(np.int32), 0, shards - 1), pa.int32()),
-                 pa.array(row, pa.int64())], names=[*batch.schema.names, "shard", "slot"])
-            done = [int(ends[-1]), int(row[-1]) + 1] if len(sizes) else done
+                [*batch.drop_columns(["_part"]).columns, pa.array(np.clip(middle.astype(np.int32), 0, shards - 1), pa.int32()),
+                 pa.array(row, pa.int64())], names=[*columns, "shard", "slot"])
+            done = [int(ends[-1]), int(row[-1]) + 1]
 
     schema = df.select("*", F.lit(0).alias("shard"), F.lit(0).cast("long").alias("slot")).schema
     placed = ordered.mapInArrow(locate, schema)

@@ -8,6 +8,7 @@ no Python object is made per word.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import numpy as np
@@ -122,9 +123,21 @@ class Words:
         return SpanHash(self.hashes())(start, end), document
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system, where the C library can."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 def blocks(batches: Iterator[pa.RecordBatch], column: str = "text",
            limit: int = BLOCK_BYTES) -> Iterator[tuple[pa.RecordBatch, TextBlock]]:
-    """Slices of the batches whose text has at most ``limit`` bytes (or one row)."""
+    """Slices of the batches whose text has at most ``limit`` bytes (or one row).
+
+    Spark keeps its Python workers for later tasks, so memory that a task no
+    longer needs goes back to the system at its end.
+    """
     for batch in batches:
         size = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
         ends, start = np.cumsum(size.astype(np.int64)), 0
@@ -134,3 +147,4 @@ def blocks(batches: Iterator[pa.RecordBatch], column: str = "text",
             part = batch.slice(start, stop - start)
             yield part, TextBlock(part.column(column))
             start = stop
+    release_memory()

@@ -290,3 +290,22 @@ def test_longest_url_rule_wins(spark):
     assert rows == {0: ("example.net", "/en/1", "example.net/en/", "allow"), 1: ("www.example.net", "/de/", "net/", "block"),
                     2: ("b.net", "", None, "allow"), 3: ("x.a.org", "", "a.org", "block"), 4: ("", "", None, "allow"),
                     5: ("", "", None, "allow"), 6: ("notexample.net", "/en/", "net/", "block"), 7: ("b.net", "", None, "allow")}
+
+
+def test_shards_and_sequences_survive_coalesce_and_union(spark, documents):
+    own = documents.where("doc_id <> 4").withColumn("size", F.coalesce(F.octet_length("text"), F.lit(0)) + 8)
+    placed = sharding.assign_shards(own, ["doc_id"], "size", 3)
+    want = sorted(placed.select("doc_id", "shard", "slot").collect())
+    assert sorted(placed.coalesce(1).select("doc_id", "shard", "slot").collect()) == want
+    assert sorted(placed.union(placed).select("doc_id", "shard", "slot").distinct().collect()) == want
+    pieces = spark.range(400).selectExpr("id as doc_id", "0 as piece", "0L as start", "10 + id % 50 as length", "0L as ids_crc32")
+    packed = packing.pack(pieces, 64, per_task=50)
+    for rows in (packed, packed.coalesce(1), packed.repartition(2)):
+        assert rows.groupBy("sequence_id").agg(F.sum("length").alias("n")).agg(F.max("n")).first()[0] <= 64
+    assert packing.pack(pieces.limit(0), 64).count() == 0
+
+
+def test_no_known_language_gives_undetermined(spark, documents):
+    untold = documents.withColumn("lang", F.lit(None).cast("string"))
+    assert {r.lang_pred for r in language.predict(untold, language.learn(untold)).collect()} == {"und"}
+    assert language.predict(untold.limit(0), language.learn(untold.limit(0))).count() == 0
