@@ -26,9 +26,15 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near-duplicates."""
+    """Keep the first document of each group of near-duplicates, and one row of
+    those that share its id."""
     gone = settled(near_duplicates.near_duplicates(docs).where(~F.col("kept")).select("doc_id"))
-    return docs.join(gone, "doc_id", "leftanti").select(docs.columns)
+    kept = docs.join(gone, "doc_id", "leftanti").select(docs.columns)
+    repeated = settled(docs.groupBy("doc_id").count().where("count > 1").select("doc_id"))
+    if repeated.isEmpty():  # else only the repeated rows are shuffled
+        return kept
+    return kept.join(repeated, "doc_id", "leftanti").select(docs.columns).union(
+        kept.join(repeated, "doc_id", "leftsemi").select(docs.columns).dropDuplicates(["doc_id"]))
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
