@@ -84,19 +84,24 @@ def daily_category(curated: DataFrame) -> DataFrame:
                     half_even(pct("returned", "total_orders"), 2).alias("return_rate"))
 
 
-def warehouse_performance(curated: DataFrame) -> DataFrame:
-    g = curated.where(F.col("warehouse").isNotNull()).groupBy("warehouse").agg(
-        F.count("order_id").alias("orders"),
-        F.coalesce(F.sum(F.col("gross_revenue").cast("decimal(20,2)")), F.lit(0))
-        .cast("double").alias("revenue"),
+def daily_sums(curated: DataFrame) -> DataFrame:
+    """What the cross-day tables need of each day: a few rows per day that
+    are kept and added up, so a new day reads no older events."""
+    return curated.groupBy("batch_date", "warehouse", "source").agg(
+        F.count("order_id").alias("orders"), F.sum(F.col("gross_revenue").cast("decimal(20,2)")).alias("revenue"),
         F.sum("is_completed").cast("long").alias("completed"))
+
+
+def warehouse_performance(sums: DataFrame) -> DataFrame:
+    g = sums.where(F.col("warehouse").isNotNull()).groupBy("warehouse").agg(
+        F.sum("orders").alias("orders"), F.coalesce(F.sum("revenue"), F.lit(0)).cast("double").alias("revenue"),
+        F.sum("completed").alias("completed"))
     return g.withColumn("completion_rate", half_even(pct("completed", "orders"), 2))
 
 
-def channel_attribution(curated: DataFrame) -> DataFrame:
-    g = curated.where(F.col("source").isNotNull()).groupBy("source").agg(
-        F.count("order_id").alias("orders"),
-        F.coalesce(F.sum(F.col("gross_revenue").cast("decimal(20,2)")), F.lit(0)).alias("_rev"))
+def channel_attribution(sums: DataFrame) -> DataFrame:
+    g = sums.where(F.col("source").isNotNull()).groupBy("source").agg(
+        F.sum("orders").alias("orders"), F.coalesce(F.sum("revenue"), F.lit(0)).alias("_rev"))
     total = F.sum("_rev").over(Window.partitionBy())
     return g.select("source", "orders", F.col("_rev").cast("double").alias("revenue"),
                     half_even(pct("_rev", total), 2).alias("revenue_pct"))

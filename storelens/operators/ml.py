@@ -25,6 +25,7 @@ from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from storelens.functions.quantiles import exact_percentile
 from storelens.functions.expr import half_even
 from storelens.functions.positions import with_position, with_running_sums
 
@@ -224,8 +225,7 @@ def roc_auc(scored: DataFrame) -> DataFrame:
 
 
 def top_risk_customers(scored: DataFrame, accounts_latest: DataFrame, q: float = 0.9) -> DataFrame:
-    cut = scored.agg(F.percentile("churn_probability", q).alias("_q"))
-    top = scored.crossJoin(F.broadcast(cut)).where(F.col("churn_probability") >= F.col("_q"))
+    top = scored.where(F.col("churn_probability") >= F.lit(exact_percentile(scored, "churn_probability", q)))
     acc = accounts_latest.select("customer_id", "plan", "tenure_months", "support_calls",
                                  "late_payments")
     return top.join(acc, "customer_id").select("customer_id", "plan", "tenure_months",

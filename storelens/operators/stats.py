@@ -22,6 +22,7 @@ WEEKDAYS = ["Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday",
 HOURS = list(range(24))
 CORRELATION_METRICS = ["reach", "impressions", "likes", "comments", "shares", "engagement_rate"]
 HISTOGRAM_COLUMNS = ["likes", "shares", "comments"]
+SERIES = 13              # terms of a density cell's series
 
 
 def engagement_rate() -> Column:
@@ -139,33 +140,49 @@ def histogram(df: DataFrame, cols: list[str], bins: int = 40, by: str | None = N
                     F.coalesce("count", F.lit(0)).cast("long").alias("count")))
 
 
+def _hermite(order: int) -> list[float]:
+    """Coefficients of the Hermite polynomial, lowest power first."""
+    before, now = [0.0], [1.0]
+    for k in range(order):
+        below = [k * c for c in before] + [0.0] * (len(now) + 1 - len(before))
+        before, now = now, [a - b for a, b in zip([0.0, *now], below)]
+    return now
+
+
 def density_curve(df: DataFrame, col: str, points: int = 200) -> DataFrame:
-    """Gaussian kernel density on an even grid, bandwidth s * n^(-1/5)."""
-    vals = df.where(F.col(col).isNotNull()).groupBy(F.col(col).cast("double").alias("x")) \
-        .agg(F.count("*").alias("c"))
-    st = vals.agg(F.sum("c").alias("n"),
-                  F.min("x").alias("lo"), F.max("x").alias("hi"),
-                  (F.sum(F.col("c") * F.col("x")) / F.sum("c")).alias("mu"))
-    var = (vals.crossJoin(F.broadcast(st))
-           .agg(F.first("n").alias("n"), F.first("lo").alias("lo"), F.first("hi").alias("hi"),
-                (F.sum(F.col("c") * (F.col("x") - F.col("mu")) ** 2)).alias("ss")))
-    st = var.select("n", "lo", "hi",
-                    (F.sqrt(F.try_divide(F.col("ss"), F.col("n") - 1)) *
-                     F.pow(F.col("n").cast("double"), -0.2)).alias("h"))
-    st = st.withColumn("g0", F.col("lo") - 3 * F.col("h")).withColumn(
-        "step", (F.col("hi") - F.col("lo") + 6 * F.col("h")) / (points - 1))
-    grid = st.select("n", "h", "g0", "step",
-                     F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point_index"))
-    grid = grid.withColumn("g", F.col("g0") + F.col("point_index") * F.col("step"))
-    contrib = vals.crossJoin(F.broadcast(grid.select("point_index", "g", "h"))).select(
-        "point_index",
-        (F.col("c") * F.exp(-((F.col("g") - F.col("x")) ** 2) / (2 * F.col("h") ** 2))).alias("k"))
-    sums = contrib.groupBy("point_index").agg(F.sum("k").alias("k"))
+    """Gaussian kernel density on an even grid, bandwidth s * n^(-1/5).
+
+    Values are first added up in cells of half a bandwidth, as powers of their
+    distance from the cell's middle. A cell's part in the curve is then a short
+    series in these sums, exact to about 12 digits. So each value is read once
+    and only cells, not values, meet the points of the grid.
+    """
+    vals = df.select(F.col(col).cast("double").alias("x")).where("x is not null")
+    st = vals.agg(F.count("*").alias("n"), F.min("x").alias("lo"), F.max("x").alias("hi"), F.stddev_samp("x").alias("s"))
+    st = st.withColumn("h", F.col("s") * F.pow(F.col("n").cast("double"), -0.2))
+    cell = F.floor((F.col("x") - F.col("lo")) / F.col("h") * 2)
+    middle = F.col("lo") + (F.col("cell") + 0.5) * F.col("h") / 2
+    cells = (vals.crossJoin(F.broadcast(st)).where("h > 0").withColumn("cell", cell)
+             .withColumn("middle", middle).withColumn("d", (F.col("x") - F.col("middle")) / F.col("h"))
+             .groupBy("cell", "middle").agg(*(F.sum(F.pow("d", F.lit(k)) / math.factorial(k)).alias(f"m{k}") for k in range(SERIES))))
+    grid = st.withColumn("g0", F.col("lo") - 3 * F.col("h")).withColumn(
+        "step", (F.col("hi") - F.col("lo") + 6 * F.col("h")) / (points - 1)).select(
+        "n", "h", "g0", "step", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point_index")) \
+        .withColumn("g", F.col("g0") + F.col("point_index") * F.col("step"))
+    t, series = F.col("t"), F.lit(0.0)
+    for k in range(SERIES):
+        value = F.lit(0.0)
+        for c in reversed(_hermite(k)):
+            value = value * t + c
+        series = series + value * F.col(f"m{k}")
+    sums = cells.crossJoin(F.broadcast(grid.select("point_index", "g", "h"))) \
+        .withColumn("t", (F.col("g") - F.col("middle")) / F.col("h")) \
+        .groupBy("point_index").agg(F.sum(F.exp(-t * t / 2) * series).alias("k"))
     ok = (F.col("n") >= 2) & (F.col("h") > 0)
     return (grid.join(sums, "point_index", "left")
             .select(F.col("point_index").cast("int"),
                     F.when(ok, F.col("g")).alias("x"),
-                    F.when(ok, F.col("k") / (F.col("n") * F.col("h") * math.sqrt(2 * math.pi)))
+                    F.when(ok, F.greatest(F.lit(0.0), F.col("k")) / (F.col("n") * F.col("h") * math.sqrt(2 * math.pi)))
                     .alias("density")))
 
 

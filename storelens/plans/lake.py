@@ -12,11 +12,6 @@ from storelens.plans.sources import Sources
 from storelens.session import source_path
 from storelens.sources.tables import cluster_for_write, write_json_lines, write_parquet
 
-SERVING = {"daily_category": lake.daily_category,
-           "warehouse_performance": lake.warehouse_performance,
-           "channel_attribution": lake.channel_attribution}
-
-
 def _paths(spark: SparkSession, root: str) -> dict[str, str]:
     return {"raw": source_path(spark, root, "lake", "raw", "order_events"),
             "curated": source_path(spark, root, "lake", "curated", "order_events"),
@@ -33,11 +28,11 @@ def daily_category(spark: SparkSession, root: str) -> DataFrame:
 
 
 def warehouse_performance(spark: SparkSession, root: str) -> DataFrame:
-    return lake.warehouse_performance(_curated_all(Sources(spark, root).order_events))
+    return lake.warehouse_performance(lake.daily_sums(_curated_all(Sources(spark, root).order_events)))
 
 
 def channel_attribution(spark: SparkSession, root: str) -> DataFrame:
-    return lake.channel_attribution(_curated_all(Sources(spark, root).order_events))
+    return lake.channel_attribution(lake.daily_sums(_curated_all(Sources(spark, root).order_events)))
 
 
 def land_and_curate(spark: SparkSession, root: str, events: DataFrame, days: list[dt.date]) -> None:
@@ -55,15 +50,18 @@ def land_and_curate(spark: SparkSession, root: str, events: DataFrame, days: lis
 
 
 def rebuild_serving(spark: SparkSession, root: str, days: list[dt.date] | None = None) -> None:
-    """Serving tables from the curated layer; the per-day table replaces only
-    the given days, the cross-day tables are rebuilt whole."""
+    """Serving tables from the curated layer. Of the events only the given days
+    (all, if none are given) are read; their sums replace those days' sums, and
+    the cross-day tables add up the sums of all days."""
     p = _paths(spark, root)
     curated = spark.read.parquet(p["curated"])
     day_rows = curated.where(F.col("batch_date").isin(days)) if days else curated
+    write_parquet(cluster_for_write(lake.daily_sums(day_rows), ("batch_date",)), p["serving"] + "/daily_sums", ("batch_date",))
+    sums = spark.read.parquet(p["serving"] + "/daily_sums")
     write_parquet(cluster_for_write(lake.daily_category(day_rows), ("batch_date",)),
                   p["serving"] + "/daily_category", ("batch_date",))
-    write_parquet(lake.warehouse_performance(curated), p["serving"] + "/warehouse_performance")
-    write_parquet(lake.channel_attribution(curated), p["serving"] + "/channel_attribution")
+    write_parquet(lake.warehouse_performance(sums), p["serving"] + "/warehouse_performance")
+    write_parquet(lake.channel_attribution(sums), p["serving"] + "/channel_attribution")
 
 
 def lake_daily_batch(spark: SparkSession, root: str, batch_date: dt.date | None = None) -> DataFrame:

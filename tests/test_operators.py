@@ -298,3 +298,32 @@ def test_forecast_beats_repeating_the_last_weeks(spark, data_dir, size):
         F.sum(F.abs(F.col("backtest_units") - F.col("units_28d"))),
         F.sum(F.abs(F.coalesce("past", F.lit(0)) - F.col("units_28d"))), F.sum("units_28d")).first()
     assert ours < 0.9 * min(repeated, sold)
+
+
+@pytest.mark.parametrize("direct", [0, 50_000])
+def test_exact_percentile_equals_spark(spark, monkeypatch, direct):
+    from storelens.functions import quantiles
+
+    monkeypatch.setattr(quantiles, "DIRECT", direct)
+    monkeypatch.setattr(quantiles, "BUCKETS", 8)
+    columns = {"even": "id", "ties": "id % 3", "tail": "pow(2.0, id % 900)", "mixed": "if(id % 2 = 0, -id * 1e-9, id * 1e12)",
+               "gaps": "if(id % 5 = 0, null, id)", "same": "7", "none": "cast(null as double)"}
+    df = spark.range(1_001).selectExpr(*(f"cast({e} as double) as {c}" for c, e in columns.items()))
+    for c in columns:
+        for q in (0.0, 0.337, 0.5, 0.9, 1.0) if c in ("even", "mixed") else (0.5, 0.9):
+            want = df.agg(F.percentile(c, q)).first()[0]
+            assert quantiles.exact_percentile(df, c, q) == (pytest.approx(want, rel=1e-12) if want is not None else None), (c, q)
+
+
+def test_density_from_cells_equals_the_direct_sum(spark):
+    values = [math.exp(i % 97 / 12) + i % 13 for i in range(900)] + [9_000.0] * 3
+    n, mean = len(values), sum(values) / len(values)
+    h = math.sqrt(sum((v - mean) ** 2 for v in values) / (n - 1)) * n ** -0.2
+    df = spark.createDataFrame([(v,) for v in [*values, None]], "v double")
+    got = stats.density_curve(df, "v", 50).collect()
+    assert len(got) == 50
+    for r in got:
+        want = sum(math.exp(-((r.x - v) / h) ** 2 / 2) for v in values) / (n * h * math.sqrt(2 * math.pi))
+        assert r.density == pytest.approx(want, rel=1e-9, abs=1e-16)
+    for flat in (df.where("v = 9000"), df.where("v is null")):
+        assert {r.density for r in stats.density_curve(flat, "v", 5).collect()} <= {None}
