@@ -276,6 +276,9 @@ _CUT = pa.schema([("seed", pa.int64()), ("around", pa.int64()), ("kinds", pa.int
 
 
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
-    """Per document: its bytes, those removed as repeated, and a checksum of the rest."""
+    """Per document: its bytes, those removed as repeated, and the rest with a checksum.
+
+    The rest is binary, as a removed passage may begin or end within a character.
+    """
     return remove_repeated(read_corpus(spark, folder).select("doc_id", "text")).select(
-        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"), "kept")
