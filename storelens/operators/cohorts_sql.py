@@ -77,3 +77,8 @@ FROM r
 
 REFERENCE_SQL["cohort_report_run"] = COHORT_REPORT_RUN
 REFERENCE_SQL["retention_summary"] = RETENTION_SUMMARY
+
+RETENTION_MATRIX = _SIGNUP + "SELECT cohort, " + ", ".join(
+    f"max(retention_pct) FILTER (WHERE months_since = {m}) AS m{m}" for m in range(12)) + " FROM r GROUP BY cohort"
+
+REFERENCE_SQL["retention_matrix"] = RETENTION_MATRIX

@@ -119,7 +119,7 @@ def funnel_findings(enforced: DataFrame) -> DataFrame:
                        F.struct((-F.col("r") if best else F.col("r")), F.col(key)))
         return g.agg(F.min_by(key, order).alias("value")).select(F.lit(name).alias("finding"), "value")
 
-    step = F.col("step_conversion")
+    step = pct("users", F.col("users") + F.col("drop_off"))  # unrounded
     bands = summary.where("stage_order > 1").select(
         F.concat(F.lit("band_"), F.lower(F.regexp_replace("stage", " ", "_"))).alias("finding"),
         F.when(step >= GREEN_AT, "green").when(step >= AMBER_AT, "amber").otherwise("red").alias("value"))

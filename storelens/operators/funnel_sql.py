@@ -79,3 +79,22 @@ FROM st
 
 REFERENCE_SQL["funnel_report_run"] = FUNNEL_REPORT_RUN
 REFERENCE_SQL["funnel_stage_profile"] = FUNNEL_STAGE_PROFILE
+
+FUNNEL_FINDINGS = _ENFORCED + """
+, t AS (SELECT sum(v1) AS a, sum(v2) AS b, sum(v3) AS c, sum(v4) AS d, sum(v5) AS e FROM f),
+steps AS (
+  SELECT 1 AS i, 'Product View' AS stage, a AS before, b AS after FROM t UNION ALL SELECT 2, 'Add to Cart', b, c FROM t
+  UNION ALL SELECT 3, 'Checkout', c, d FROM t UNION ALL SELECT 4, 'Purchase', d, e FROM t
+),
+ch AS (SELECT channel, sum(v5) / sum(v1) AS r FROM f GROUP BY 1),
+dv AS (SELECT device, sum(v5) / sum(v1) AS r FROM f WHERE device IS NOT NULL GROUP BY 1)
+SELECT 'overall_conversion' AS finding, printf('%.2f', round(e * 100 / a, 2)) AS value FROM t
+UNION ALL SELECT 'largest_drop_stage', (SELECT stage FROM steps ORDER BY before - after DESC, i LIMIT 1)
+UNION ALL SELECT 'best_channel', (SELECT channel FROM ch ORDER BY r DESC, channel LIMIT 1)
+UNION ALL SELECT 'worst_channel', (SELECT channel FROM ch ORDER BY r, channel LIMIT 1)
+UNION ALL SELECT 'best_device', (SELECT device FROM dv ORDER BY r DESC, device LIMIT 1)
+UNION ALL SELECT 'band_' || lower(replace(stage, ' ', '_')),
+  CASE WHEN after * 100 / before >= 50 THEN 'green' WHEN after * 100 / before >= 30 THEN 'amber' ELSE 'red' END FROM steps
+"""
+
+REFERENCE_SQL["funnel_findings"] = FUNNEL_FINDINGS

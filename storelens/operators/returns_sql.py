@@ -142,3 +142,22 @@ SELECT (SELECT count(*) FROM l) AS total_lines, (SELECT CAST(sum(back) AS BIGINT
 """
 
 REFERENCE_SQL |= {"return_findings": RETURN_FINDINGS, "returns_report_run": RETURN_FINDINGS}
+
+REGIONAL_RETURN_RANK = """
+WITH a AS (SELECT customer_id, arg_max(region, extracted_at) AS region FROM accounts GROUP BY 1),
+l AS (
+  SELECT DISTINCT order_id, line_no, customer_id, category, CAST(lower(trim(status)) = 'returned' AS INTEGER) AS back,
+    CAST(unit_price AS DECIMAL(18,4)) * quantity * (100 - discount_pct) * 0.01 AS value
+  FROM order_lines
+),
+g AS (
+  SELECT region, category, avg(back) AS rate, sum(value) AS revenue, coalesce(sum(value) FILTER (WHERE back = 1), 0) AS lost
+  FROM l LEFT JOIN a USING (customer_id) GROUP BY 1, 2
+)
+SELECT region, category, round(rate * 100, 2) AS return_rate_pct,
+  CAST(rank() OVER (PARTITION BY region ORDER BY rate DESC) AS INTEGER) AS rank_in_region,
+  CAST(round(revenue, 2) AS DOUBLE) AS total_revenue, CAST(round(lost, 2) AS DOUBLE) AS revenue_at_risk
+FROM g
+"""
+
+REFERENCE_SQL["regional_return_rank"] = REGIONAL_RETURN_RANK

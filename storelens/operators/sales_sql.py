@@ -50,3 +50,12 @@ REFERENCE_SQL = {
     "sales_by_dimension": SALES_BY_DIMENSION,
     "top_sales_reps": TOP_SALES_REPS,
 }
+
+SALES_DASHBOARD = _MEASURES + """
+SELECT sum(revenue) AS total_revenue, sum(profit) AS total_profit, CAST(sum(quantity) AS BIGINT) AS units_sold, avg(margin) AS avg_margin,
+  (SELECT region FROM s WHERE region IS NOT NULL GROUP BY 1 ORDER BY sum(revenue) DESC, 1 LIMIT 1) AS top_region,
+  (SELECT category FROM s GROUP BY 1 ORDER BY sum(revenue) DESC, 1 LIMIT 1) AS top_category
+FROM s
+"""
+
+REFERENCE_SQL["sales_dashboard_run"] = SALES_DASHBOARD

@@ -54,3 +54,38 @@ REFERENCE_SQL = {
     "column_summary": COLUMN_SUMMARY,
     "box_stats": BOX_STATS,
 }
+
+BEST_POSTING_CHOICES = _POSTS + """
+, g AS (
+  SELECT 'platform' AS dimension, platform AS value, 0 AS hour, avg(engagement_rate) AS rate FROM p GROUP BY ALL
+  UNION ALL SELECT 'post_type', post_type, 0, avg(engagement_rate) FROM p GROUP BY ALL
+  UNION ALL SELECT 'day_posted', day_posted, 0, avg(engagement_rate) FROM p GROUP BY ALL
+  UNION ALL SELECT 'hour_posted', CAST(hour_posted AS VARCHAR), hour_posted, avg(engagement_rate) FROM p GROUP BY ALL
+)
+SELECT dimension, value AS best_value, rate AS avg_engagement_rate FROM g WHERE rate IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY dimension ORDER BY rate DESC, hour, value) = 1
+"""
+
+DAY_HOUR_MATRIX = _POSTS + """
+, d AS (SELECT unnest(['Monday', 'Tuesday', 'Wednesday', 'Thursday', 'Friday', 'Saturday', 'Sunday']) AS day_posted,
+          unnest(range(1, 8)) AS day_order)
+SELECT day_posted, CAST(day_order AS INTEGER) AS day_order, """ + ", ".join(
+    f"avg(engagement_rate) FILTER (WHERE hour_posted = {h}) AS h{h}" for h in range(24)) + """
+FROM p JOIN d USING (day_posted) GROUP BY ALL
+"""
+
+LEAGUE_SUMMARY = """
+SELECT league, count(*) AS players, round_even(avg(market_value_m), 2) AS avg_value, round_even(sum(market_value_m), 2) AS total_value,
+  CAST(row_number() OVER (ORDER BY round_even(avg(market_value_m), 2) DESC NULLS LAST, league) AS INTEGER) AS value_rank
+FROM players GROUP BY league
+"""
+
+LABEL_ENCODE = "WITH v AS (" + " UNION ".join(
+    f"SELECT '{table}.{column}' AS source_column, {column} AS value FROM {table} WHERE {column} IS NOT NULL"
+    for table, columns in (("accounts", ("plan", "region", "acquisition_channel")),
+                           ("players", ("position", "league", "nationality", "preferred_foot"))) for column in columns) + """)
+SELECT source_column, value, CAST(row_number() OVER (PARTITION BY source_column ORDER BY value) - 1 AS INTEGER) AS code FROM v
+"""
+
+REFERENCE_SQL |= {"best_posting_choices": BEST_POSTING_CHOICES, "day_hour_matrix": DAY_HOUR_MATRIX,
+                  "league_summary": LEAGUE_SUMMARY, "label_encode": LABEL_ENCODE}

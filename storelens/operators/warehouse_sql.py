@@ -185,3 +185,12 @@ FROM g LEFT JOIN a USING (customer_id)
 REFERENCE_SQL["customer_lifetime_value"] = CUSTOMER_LIFETIME_VALUE
 REFERENCE_SQL["product_performance"] = PRODUCT_PERFORMANCE
 REFERENCE_SQL["monthly_sales_snapshot"] = MONTHLY_SALES_SNAPSHOT
+
+CLTV_SEGMENT_SUMMARY = "WITH v AS (" + CUSTOMER_LIFETIME_VALUE + """)
+SELECT rfm_segment, count(*) AS customer_count, CAST(round(avg(total_spent), 2) AS DOUBLE) AS avg_cltv,
+  round(avg(total_orders), 1) AS avg_orders, CAST(sum(total_spent) AS DECIMAL(24,2)) AS segment_revenue,
+  CAST(row_number() OVER (ORDER BY round(avg(total_spent), 2) DESC, rfm_segment) AS INTEGER) AS sort_order
+FROM v GROUP BY rfm_segment
+"""
+
+REFERENCE_SQL["cltv_segment_summary"] = CLTV_SEGMENT_SUMMARY
