@@ -71,3 +71,32 @@ REFERENCE_SQL = {
     "weekly_series": WEEKLY_SERIES,
     "iqr_anomalies": IQR_ANOMALIES,
 }
+
+ANOMALY_DRIVERS = """
+WITH a AS (SELECT customer_id, arg_max(region, extracted_at) AS region FROM accounts GROUP BY 1),
+l AS (
+  SELECT DISTINCT order_id, line_no, customer_id, CAST(order_ts AS DATE) AS day, category, channel,
+    CAST(unit_price AS DECIMAL(18,4)) * quantity * (100 - discount_pct) * 0.01 AS v FROM order_lines
+),
+x AS (SELECT l.*, region FROM l LEFT JOIN a USING (customer_id)),
+t AS (SELECT CAST(unnest(generate_series(min(day), max(day), INTERVAL 1 DAY)) AS DATE) AS day, min(day) AS first FROM x),
+s AS (SELECT t.day, first, coalesce(sum(v), 0) AS v FROM t LEFT JOIN x ON t.day = x.day GROUP BY ALL),
+e AS (SELECT *, sum(v) OVER (ORDER BY day ROWS BETWEEN 30 PRECEDING AND 1 PRECEDING) AS before FROM s),
+u AS (
+  SELECT day AS d, v - before / 30 AS day_gap FROM e
+  WHERE day >= first + INTERVAL 30 DAY AND before > 0 AND abs(v * 30 - before) * 10 >= before * 4
+),
+g AS (
+  SELECT d AS day, day_gap,
+    concat_ws('+', CASE WHEN grouping(category) = 0 THEN 'category' END, CASE WHEN grouping(region) = 0 THEN 'region' END,
+      CASE WHEN grouping(channel) = 0 THEN 'channel' END) AS level, category, region, channel,
+    CAST(coalesce(sum(v) FILTER (WHERE x.day = d), 0) AS DOUBLE) AS actual,
+    CAST(coalesce(sum(v) FILTER (WHERE x.day < d), 0) AS DOUBLE) / 30 AS expected
+  FROM u JOIN x ON x.day BETWEEN d - 30 AND d
+  GROUP BY GROUPING SETS ((d, day_gap, category), (d, day_gap, region), (d, day_gap, channel), (d, day_gap, category, region),
+    (d, day_gap, category, channel), (d, day_gap, region, channel), (d, day_gap, category, region, channel))
+)
+SELECT day, level, category, region, channel, actual, expected, actual - expected AS gap, (actual - expected) / day_gap AS share FROM g
+"""
+
+REFERENCE_SQL["anomaly_drivers_run"] = ANOMALY_DRIVERS

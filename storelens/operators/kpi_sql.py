@@ -90,3 +90,24 @@ SELECT * FROM r WHERE revenue_rank <= 20
 """
 
 REFERENCE_SQL["product_kpis"] = PRODUCT_KPIS
+
+RESTATED_MONTHS = """
+WITH l AS (SELECT DISTINCT order_id, line_no, CAST(date_trunc('month', order_ts) AS DATE) AS month, ingested_at AS arrived,
+    CAST(unit_price AS DECIMAL(18,4)) * quantity * (100 - discount_pct) * 0.01 AS v FROM order_lines),
+x AS (SELECT *, arrived < month + INTERVAL 1 MONTH + INTERVAL 1 DAY AS early FROM l),
+c AS (SELECT *, CAST(date_trunc('month', day) AS DATE) AS month FROM campaign_days),
+d AS (
+  SELECT month, campaign_id, day, arg_max(coalesce(ad_spend, 0), reported_at) AS final, max(reported_at) AS arrived,
+    arg_max(coalesce(ad_spend, 0), reported_at) FILTER (WHERE reported_at < month + INTERVAL 1 MONTH + INTERVAL 1 DAY) AS early
+  FROM c GROUP BY 1, 2, 3
+),
+m AS (
+  SELECT 'revenue' AS measure, month, coalesce(sum(v) FILTER (WHERE early), 0)::DOUBLE AS reported_value, coalesce(sum(v), 0)::DOUBLE AS final_value, max(arrived) AS last_arrival
+  FROM x GROUP BY month
+  UNION ALL SELECT 'orders', month, count(DISTINCT order_id) FILTER (WHERE early), count(DISTINCT order_id), max(arrived) FROM x GROUP BY month
+  UNION ALL SELECT 'ad_spend', month, coalesce(sum(early), 0), sum(final), max(arrived) FROM d GROUP BY month
+)
+SELECT measure, month, reported_value, final_value, (final_value - reported_value) / nullif(reported_value, 0) * 100 AS change_pct, last_arrival FROM m
+"""
+
+REFERENCE_SQL["restated_months_run"] = RESTATED_MONTHS

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from storelens.operators import anomaly
 from storelens.operators.base import latest_accounts
+from storelens.operators.drivers import anomaly_drivers, daily_cells
 from storelens.plans.sources import Sources
 from storelens.sources.tables import stored
 
@@ -93,3 +94,10 @@ def severity_counts(spark: SparkSession, root: str) -> DataFrame:
 def search_anomalies(spark: SparkSession, root: str, severity: str | None = "critical",
                      text: str | None = "revenue") -> DataFrame:
     return anomaly.search_anomalies(_findings(spark, root), severity, text)
+
+
+def anomaly_drivers_run(spark: SparkSession, root: str) -> DataFrame:
+    """Store daily revenue per segment, then what drove each unusual day; return that."""
+    s = Sources(spark, root)
+    cells = stored(daily_cells(s.order_lines, latest_accounts(s.accounts, ["region"])), root, "anomaly", "daily_cells")
+    return stored(anomaly_drivers(cells), root, "anomaly", "drivers")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from storelens.operators import customers
+from storelens.operators import credit, customers
 from storelens.plans.sources import Sources
 from storelens.sources.tables import stored
 
@@ -21,3 +21,9 @@ def customer_profile_run(spark: SparkSession, root: str) -> DataFrame:
     s = Sources(spark, root)
     return stored(customers.customer_profile(
         s.accounts, s.order_lines, s.support_tickets, s.nps_responses, s.web_sessions), root, "customers", "profiles")
+
+
+def campaign_credit_run(spark: SparkSession, root: str) -> DataFrame:
+    """Store the journeys to the first order; return each campaign's share in the won ones."""
+    s = Sources(spark, root)
+    return credit.campaign_credit(stored(credit.journeys(s.ad_clicks, s.order_lines), root, "customers", "journeys"))

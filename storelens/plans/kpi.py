@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from storelens.functions.expr import month_start, ratio, status_is
 from storelens.operators import kpi
 from storelens.operators.base import orders
+from storelens.operators.restated import restated_months
 from storelens.plans.sources import Sources
+from storelens.sources.tables import stored
 
 
 def monthly_revenue_growth(spark: SparkSession, root: str) -> DataFrame:
@@ -56,6 +58,12 @@ def monthly_kpis(spark: SparkSession, root: str) -> DataFrame:
                     "nps_score", ratio(cltv, cac).alias("cltv_cac_ratio"))
 
 
+def restated_months_run(spark: SparkSession, root: str) -> DataFrame:
+    """Store and return how far each month moved after its report."""
+    s = Sources(spark, root)
+    return stored(restated_months(s.order_lines, s.campaign_days), root, "kpi", "restated_months")
+
+
 def kpi_report_run(spark: SparkSession, root: str) -> DataFrame:
     """Scorecard of the latest month against the one before, with health
     bands of the latest month attached to every metric row."""
