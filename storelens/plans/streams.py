@@ -26,11 +26,12 @@ def _tag(root: str) -> str:
 
 
 def _stream(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """File stream of one table, one file per micro-batch. The path is a
-    pattern because a stream accepts a table that is a single file only
+    """File stream of one table. All files that wait when a job starts are one
+    micro-batch: a merge reads the table it merges into, which would cost
+    files times table size if every file were merged on its own. The path is
+    a pattern because a stream accepts a table that is a single file only
     that way; a folder of part files matches it too."""
-    return (spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", 1)
-            .parquet(table_path(root, name)[:-1] + "[t]"))
+    return spark.readStream.schema(SCHEMAS[name]).parquet(table_path(root, name)[:-1] + "[t]")
 
 
 def _dirs(spark: SparkSession, root: str, name: str) -> tuple[str, str]:

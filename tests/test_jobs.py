@@ -219,6 +219,20 @@ def test_streams_read_tables_of_several_files(spark, data_dir, fresh_output):
     assert got.count() == lines.select("order_id", "line_no").distinct().count()
 
 
+@pytest.mark.parametrize("job, table, state", [
+    (streams.stream_order_lines_upsert, "order_lines", "order_fact"),
+])
+def test_files_that_wait_are_merged_at_once(spark, data_dir, fresh_output, job, table, state):
+    root = str(fresh_output / "source")
+    read_table(spark, _small(data_dir), "accounts").write.parquet(f"{root}/accounts.parquet")
+    rows = read_table(spark, _small(data_dir), table)
+    rows.repartition(3).write.parquet(f"{root}/{table}.parquet")
+    want = job(spark, _small(data_dir))
+    assert sorted(map(repr, job(spark, root).collect())) == sorted(map(repr, want.collect()))
+    progress = Path(streams._dirs(spark, root, state)[1]) / "commits"
+    assert [p.name for p in progress.iterdir() if p.name.isdigit()] == ["0"]
+
+
 def test_merge_finishes_a_replacement_that_was_stopped(spark, tmp_path):
     path = str(tmp_path / "t")
 
