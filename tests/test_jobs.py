@@ -221,6 +221,7 @@ def test_streams_read_tables_of_several_files(spark, data_dir, fresh_output):
 
 @pytest.mark.parametrize("job, table, state", [
     (streams.stream_order_lines_upsert, "order_lines", "order_fact"),
+    (streams.stream_daily_sessions, "web_sessions", "daily_sessions"),
 ])
 def test_files_that_wait_are_merged_at_once(spark, data_dir, fresh_output, job, table, state):
     root = str(fresh_output / "source")
