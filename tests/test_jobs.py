@@ -221,6 +221,7 @@ def test_streams_read_tables_of_several_files(spark, data_dir, fresh_output):
 
 @pytest.mark.parametrize("job, table, state", [
     (streams.stream_order_lines_upsert, "order_lines", "order_fact"),
+    (streams.stream_customer_changes, "account_updates", "customer_dimension"),
     (streams.stream_curate_events, "order_events", "curated_events"),
     (streams.stream_daily_sessions, "web_sessions", "daily_sessions"),
 ])
