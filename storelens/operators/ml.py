@@ -44,6 +44,7 @@ VALUATION_FEATURES = [
     "goal_contribution", "contribution_per_90", "prime_age",
 ]
 VALUATION_BOOSTING = dict(maxIter=300, maxDepth=4, stepSize=0.05, subsamplingRate=0.8, seed=42)
+BOOSTING_ROWS = 50_000   # training rows per task; each round runs several short jobs over all of them
 HOLDOUT = 0.2
 MISSING = -1.0
 
@@ -253,11 +254,22 @@ def valuation_frame(players: DataFrame) -> DataFrame:
                       for c in VALUATION_FEATURES])
 
 
+def dealt_for_boosting(train: DataFrame) -> DataFrame:
+    """The same rows in as many partitions as their number calls for. Boosting
+    starts a task per partition over a thousand times, so near-empty partitions
+    cost more than the learning, and too few leave cores idle."""
+    parts = -(-train.count() // BOOSTING_ROWS)
+    if parts <= 1:
+        return train.coalesce(1)
+    return train.repartition(parts, "player_id").sortWithinPartitions("player_id")
+
+
 def fit_valuation(train: DataFrame, boosting: dict | None = None):
+    train = dealt_for_boosting(train.where(F.col("market_value_m").isNotNull()))
     assembler = VectorAssembler(inputCols=VALUATION_FEATURES, outputCol="features")
     gbt = GBTRegressor(labelCol="market_value_m", featuresCol="features", checkpointInterval=10,
                        **(boosting or VALUATION_BOOSTING))
-    return gbt.fit(assembler.transform(train.where(F.col("market_value_m").isNotNull())))
+    return gbt.fit(assembler.transform(train))
 
 
 def predict_valuation(model, frame: DataFrame) -> DataFrame:
