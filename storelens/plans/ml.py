@@ -7,6 +7,7 @@ folder, which no later fit replaces.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -96,16 +97,23 @@ def churn_findings(spark: SparkSession, root: str) -> DataFrame:
     return head.crossJoin(auc).crossJoin(risk)
 
 
-def _valuation(spark: SparkSession, root: str):
-    key = ("valuation", spark.sparkContext.applicationId, root)
+def _valuation_frame(spark: SparkSession, root: str) -> DataFrame:
+    """Features of all players with their holdout, prepared once."""
+    key = ("valuation frame", spark.sparkContext.applicationId, root)
     if key not in _fitted:
         checkpoint_root(spark)
-        players = Sources(spark, root).players
-        frame = ml.valuation_frame(players)
+        frame = ml.valuation_frame(Sources(spark, root).players)
         labelled = frame.where(F.col("market_value_m").isNotNull())
         split = ml.random_split(labelled, "player_id").select("player_id", "in_holdout")
-        frame = frame.join(split, "player_id", "left").withColumn(
-            "in_holdout", F.coalesce("in_holdout", F.lit(False))).checkpoint()
+        _fitted[key] = (frame.join(split, "player_id", "left").withColumn(
+            "in_holdout", F.coalesce("in_holdout", F.lit(False))).checkpoint(),)
+    return _fitted[key][0]
+
+
+def _valuation(spark: SparkSession, root: str):
+    key = ("valuation", spark.sparkContext.applicationId, root)
+    if key not in _fitted:
+        frame = _valuation_frame(spark, root)
         model = ml.fit_valuation(frame.where(~F.col("in_holdout")))
         pred = ml.predict_valuation(model, frame)
         scored = pred.select(
@@ -114,9 +122,9 @@ def _valuation(spark: SparkSession, root: str):
             F.bround(F.bround("prediction", 2) - F.col("market_value_m"), 2).alias("value_gap_m"))
         path = source_path(spark, root, "ml", "valuation_scores", uuid4().hex)
         write_parquet(scored, path)
-        _fitted[key] = (model, path, frame)
-    model, path, frame = _fitted[key]
-    return model, spark.read.parquet(path), frame
+        _fitted[key] = (model, path)
+    model, path = _fitted[key]
+    return model, spark.read.parquet(path)
 
 
 def valuation_features(spark: SparkSession, root: str) -> DataFrame:
@@ -127,11 +135,15 @@ def valuation_features(spark: SparkSession, root: str) -> DataFrame:
 
 
 def player_valuation_run(spark: SparkSession, root: str) -> DataFrame:
-    model, scored, frame = _valuation(spark, root)
+    _valuation_frame(spark, root)
+    with ThreadPoolExecutor(1) as pool:  # the folds need only the features, so they are fitted beside the model
+        folds = pool.submit(cross_validate, spark, root)
+        model, scored = _valuation(spark, root)
+        validated = folds.result()
     players = Sources(spark, root).players
     for name, df in [
         ("regression_metrics", regression_metrics(spark, root)),
-        ("cross_validate", cross_validate(spark, root)),
+        ("cross_validate", validated),
         ("value_gaps", ml.value_gaps(scored, players)),
         ("position_summary", ml.position_summary(scored, players)),
         ("league_summary", ml.league_summary(players)),
@@ -148,7 +160,7 @@ def regression_metrics(spark: SparkSession, root: str) -> DataFrame:
 
 
 def cross_validate(spark: SparkSession, root: str) -> DataFrame:
-    return ml.cross_validate(_valuation(spark, root)[2])
+    return ml.cross_validate(_valuation_frame(spark, root))
 
 
 def value_gaps(spark: SparkSession, root: str) -> DataFrame:
