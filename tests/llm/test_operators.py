@@ -90,6 +90,27 @@ def test_suffix_order_and_repeated_bytes_match_brute_force(spark, documents):
         assert sorted((r.doc_id, r.n_removed, bytes(r.kept)) for r in got) == sorted(want)
 
 
+@pytest.mark.parametrize("shares, most", [
+    ([(90, 290), (120, 500), (272, 150), (200, 205), (30, 369), (30, 370), (5, 396), (270, 131)], 273), ([(300, 228)], 60)])
+def test_ranges_found_by_counting_few_strings(spark, monkeypatch, shares, most):
+    """Made-up surroundings that share so many bytes before and after the start of a seed."""
+    rng, length, seed, rows = random.Random(5), 400, 128, []
+    passage = bytes(rng.choices(b"abcdefgh", k=900))
+    for i in range(300):
+        left, right = rng.choice(shares)
+        before, after = (bytes(rng.choices(b"ab", k=rng.randint(0, 300))) for _ in range(2))
+        before, after = before + passage[400 - left:400], passage[400:400 + right] + after
+        rows.append((1, i, before[seed - length:][::-1], after[:length]))
+    low, high = repeated_text.repeated_around([r[2] for r in rows], [r[3] for r in rows], length, seed)
+    written, settled = [], repeated_text.settled
+    monkeypatch.setattr(repeated_text, "settled", lambda df: written.append(settled(df)) or written[-1])
+    examples = spark.createDataFrame(rows, "seed long, around long, before binary, after binary").repartition(3)
+    got = {r.around: (r.low, r.high) for r in repeated_text.counted_ranges(examples, length, seed).collect()}
+    assert got == {i: (a, b) for i, (a, b) in enumerate(zip(low.tolist(), high.tolist())) if a < b} and len(got) > 200
+    # of the 273 strings around an anchor, 18 are counted first and these afterwards
+    assert max(df.count() for df in written if df.columns == ["seed", "around", "low", "string"]) <= most * len(rows)
+
+
 def test_components_of_a_path_and_a_star(spark):
     links = [(i, i + 1) for i in range(10, 20)] + [(5, i) for i in range(30, 40)] + [(7, 7), (None, 3)]
     got = {r.id: r.component_id for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
