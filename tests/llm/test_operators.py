@@ -91,7 +91,8 @@ def test_suffix_order_and_repeated_bytes_match_brute_force(spark, documents):
 
 
 @pytest.mark.parametrize("shares, most", [
-    ([(90, 290), (120, 500), (272, 150), (200, 205), (30, 369), (30, 370), (5, 396), (270, 131)], 273), ([(300, 228)], 60)])
+    ([(90, 290), (120, 500), (272, 150), (200, 205), (30, 369), (30, 370), (5, 396), (270, 131)], 273), ([(300, 228)], 60),
+    ([(left, 400) for left in range(8, 272, 8)], 60)])  # a passage that begins anywhere
 def test_ranges_found_by_counting_few_strings(spark, monkeypatch, shares, most):
     """Made-up surroundings that share so many bytes before and after the start of a seed."""
     rng, length, seed, rows = random.Random(5), 400, 128, []
@@ -107,10 +108,27 @@ def test_ranges_found_by_counting_few_strings(spark, monkeypatch, shares, most):
     examples = spark.createDataFrame(rows, "seed long, around long, before binary, after binary").repartition(3)
     got = {r.around: (r.low, r.high) for r in repeated_text.counted_ranges(examples, length, seed).collect()}
     assert got == {i: (a, b) for i, (a, b) in enumerate(zip(low.tolist(), high.tolist())) if a < b} and len(got) > 200
-    # of the 273 strings around an anchor, 18 are counted first and these afterwards
+    # of the 273 strings around an anchor, 18 blocks are compared first and these afterwards
     assert max(df.count() for df in written if df.columns == ["seed", "around", "low", "string"]) <= most * len(rows)
 
 
+def test_only_repeated_passages_of_400_bytes_are_removed(spark):
+    """Made-up texts: each passage of 51 to 90 words stands in two of them."""
+    rng, rows, want = random.Random(8), [], {}
+
+    def words(n):
+        return " ".join("".join(rng.choices("abcdefghij", k=rng.randint(2, 8))) for _ in range(n))
+
+    for n in range(51, 91):
+        passage = "\n" + words(n) + "\n"
+        for i in (2 * n, 2 * n + 1):
+            rows.append((i, f"{words(80)}{'xy'[i % 2]}{passage}{'xy'[i % 2]}{words(80)}"))
+            want[i] = len(passage) if len(passage) >= 400 else 0
+    rows += [(i, words(250)) for i in range(1000, 1040)]
+    got = {r.doc_id: r.n_removed for r in repeated_text.remove_repeated(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {i: want.get(i, 0) for i, _ in rows} and 20 < sum(x > 0 for x in got.values()) < 80
+
+
 def test_components_of_a_path_and_a_star(spark):
     links = [(i, i + 1) for i in range(10, 20)] + [(5, i) for i in range(30, 40)] + [(7, 7), (None, 3)]
     got = {r.id: r.component_id for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
