@@ -110,6 +110,7 @@ def test_ranges_found_by_counting_few_strings(spark, monkeypatch, shares, most):
     assert got == {i: (a, b) for i, (a, b) in enumerate(zip(low.tolist(), high.tolist())) if a < b} and len(got) > 200
     # of the 273 strings around an anchor, 18 blocks are compared first and these afterwards
     assert max(df.count() for df in written if df.columns == ["seed", "around", "low", "string"]) <= most * len(rows)
+    assert max(df.count() for df in written) <= 5 * len(rows)  # however many surroundings share a passage
 
 
 def test_only_repeated_passages_of_400_bytes_are_removed(spark):
